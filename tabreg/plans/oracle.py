@@ -1,0 +1,38 @@
+"""SQL statements of what the flight jobs compute, for checking them elsewhere.
+
+Each statement reads the raw tables as views named ``flights`` and
+``flights_holdout`` and uses only standard SQL that DuckDB and Spark both run.
+The tolerant integer reading matches :func:`tabreg.functions.casts.lenient_int`.
+"""
+
+from __future__ import annotations
+
+from tabreg.spec import FLIGHTS
+
+
+def int_sql(col: str) -> str:
+    """SQL for the tolerant integer reading of text column ``col``."""
+    return (f"TRY_CAST(regexp_extract({col}, '^ *([+-]?[0-9]+)([.][0-9]*)? *$', 1) AS INTEGER)")
+
+
+def kept_sql() -> str:
+    """SQL predicate of the raw rows that preparation keeps."""
+    nn = " AND ".join(f"{c} IS NOT NULL" for c in FLIGHTS.null_checked)
+    return f"{int_sql(FLIGHTS.keep_flag)} = 0 AND {nn}"
+
+
+def prepared_sql(table: str, keep_categorical: bool = False) -> str:
+    """SELECT producing the prepared table from raw ``table``."""
+    cols = []
+    for c in FLIGHTS.prepared:
+        src = FLIGHTS.target if c == FLIGHTS.label else c
+        cols.append(f"{int_sql(src)} AS {c}")
+    if keep_categorical:
+        cols += list(FLIGHTS.categorical)
+    return f"SELECT {', '.join(cols)} FROM {table} WHERE {kept_sql()}"
+
+
+def model_rows_sql(table: str = "flights") -> str:
+    """SELECT of the model-ready rows (features and label present)."""
+    nn = " AND ".join(f"{c} IS NOT NULL" for c in FLIGHTS.model_columns)
+    return f"SELECT {', '.join(FLIGHTS.model_columns)} FROM ({prepared_sql(table)}) WHERE {nn}"
