@@ -53,6 +53,19 @@ class Moments:
     def index(self, name: str) -> int:
         return self.names.index(name)
 
+    def subset(self, names) -> "Moments":
+        """Moments of some of the columns."""
+        idx = [self.index(n) for n in names]
+        return Moments(tuple(names), self.n, self.mean[idx], self.cov[np.ix_(idx, idx)])
+
+    def correlation(self, a: str, b: str):
+        """Pearson r of two columns, or None when either is constant."""
+        i, j = self.index(a), self.index(b)
+        den = math.sqrt(max(self.cov[i, i], 0.0) * max(self.cov[j, j], 0.0))
+        if self.n < 2 or den == 0.0:
+            return None
+        return max(-1.0, min(1.0, float(self.cov[i, j] / den)))
+
 
 def _pairs(k: int):
     return [(i, j) for i in range(k) for j in range(i, k)]
@@ -125,7 +138,7 @@ class LinearModel:
 
     def sse(self, m: Moments, label: str) -> float:
         """Sum of squared errors on rows summarised by ``m``, from moments only."""
-        return m.n * self.mse(m, label)
+        return float(m.n * self.mse(m, label))
 
     def mse(self, m: Moments, label: str) -> float:
         if m.n == 0:
@@ -136,7 +149,7 @@ class LinearModel:
         bias = m.mean[yi] - self.intercept - float(w @ m.mean[xi])
         var = (m.cov[yi, yi] - 2.0 * float(w @ m.cov[xi, yi])
                + float(w @ m.cov[np.ix_(xi, xi)] @ w))
-        return max(var, 0.0) + bias * bias
+        return float(max(var, 0.0) + bias * bias)
 
 
 def elastic_net(m: Moments, features: Sequence[str], label: str,
@@ -162,8 +175,8 @@ def elastic_net(m: Moments, features: Sequence[str], label: str,
     live = sx > 0.0
     scale = np.where(live, sx, 1.0) if standardize else np.ones(k)
     # Covariances of the scaled features with each other and with the scaled label.
-    gram = m.cov[np.ix_(xi, xi)] / np.outer(scale, scale) / (sy * sy)
-    rhs = m.cov[xi, yi] / scale / (sy * sy)
+    gram = m.cov[np.ix_(xi, xi)] / np.outer(scale, scale)
+    rhs = m.cov[xi, yi] / scale / sy
     lam = reg_param / sy
     l1 = lam * elastic_net_param
     l2 = lam * (1.0 - elastic_net_param)
@@ -179,7 +192,8 @@ def elastic_net(m: Moments, features: Sequence[str], label: str,
             w[j] = new
         if biggest <= tol:
             break
-    coef = np.where(live, w * sy / scale, 0.0)
+    # Adding 0.0 turns a -0.0 left by soft-thresholding into 0.0.
+    coef = np.where(live, w * sy / scale, 0.0) + 0.0
     intercept = float(m.mean[yi] - coef @ m.mean[xi])
     return LinearModel(tuple(features), tuple(float(c) for c in coef), intercept, params)
 

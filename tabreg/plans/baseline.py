@@ -104,3 +104,22 @@ FROM te, g GROUP BY g.slope, g.intercept, g.n
 
 # What departure_delay_baseline returns, in SQL over the raw tables.
 DEPARTURE_DELAY_BASELINE_SQL = _baseline_sql()
+
+
+def _predict_sql() -> str:
+    from tabreg.plans.oracle import prepared_sql
+    lam, alpha = BASELINE_REG_PARAM, BASELINE_ELASTIC_NET
+    return f"""
+WITH tr AS (SELECT CAST(DepDelay AS DOUBLE) x, CAST(label AS DOUBLE) y
+            FROM ({prepared_sql('flights')}) WHERE DepDelay IS NOT NULL AND label IS NOT NULL),
+m AS (SELECT AVG(x) mx, AVG(y) my, STDDEV_POP(x) sx, STDDEV_POP(y) sy, COVAR_POP(x, y) c FROM tr),
+f AS (SELECT mx, my,
+             SIGN(c / sx) * GREATEST(ABS(c / sx) - {lam * alpha}, 0) / (1 + {lam * (1 - alpha)} / sy) / sx AS slope
+      FROM m)
+SELECT h.DepDelay, h.label, (f.my - f.slope * f.mx) + f.slope * h.DepDelay AS prediction
+FROM ({prepared_sql('flights_holdout')}) h, f WHERE h.DepDelay IS NOT NULL
+"""
+
+
+# What predict_holdout_baseline returns, in SQL over the raw tables.
+PREDICT_HOLDOUT_BASELINE_SQL = _predict_sql()

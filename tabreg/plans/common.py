@@ -41,3 +41,17 @@ def model_rows(prepared: DataFrame, spec: TableSpec = FLIGHTS) -> DataFrame:
 def complete_rows(prepared: DataFrame, spec: TableSpec = FLIGHTS) -> DataFrame:
     """Prepared rows with none of the prepared columns null."""
     return prepared.where(not_null(*spec.prepared)).select(*spec.prepared)
+
+
+def training_frame(rows: DataFrame, spec: TableSpec = FLIGHTS) -> DataFrame:
+    """Model rows laid out the same way whatever the input's file layout.
+
+    Rows are hash-partitioned on all their columns and sorted within each
+    partition, so seeded MLlib steps that draw per partition (bootstrap
+    samples of a forest) repeat for the same rows.  The features are packed
+    into a vector for MLlib; the other columns stay.
+    """
+    from tabreg.operators.features import assemble_vector
+    cols = rows.columns
+    laid_out = rows.repartition(*cols).sortWithinPartitions(*cols)
+    return assemble_vector(laid_out, spec.features, spec.label)

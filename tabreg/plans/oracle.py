@@ -36,3 +36,18 @@ def model_rows_sql(table: str = "flights") -> str:
     """SELECT of the model-ready rows (features and label present)."""
     nn = " AND ".join(f"{c} IS NOT NULL" for c in FLIGHTS.model_columns)
     return f"SELECT {', '.join(FLIGHTS.model_columns)} FROM ({prepared_sql(table)}) WHERE {nn}"
+
+
+def prepared_cte(name: str, table: str, keep_categorical: bool = False) -> str:
+    return f"{name} AS ({prepared_sql(table, keep_categorical)})"
+
+
+def union_all(selects) -> str:
+    return "\nUNION ALL\n".join(selects)
+
+
+def pearson_sql(x: str, y: str) -> str:
+    """Pearson r from population covariances; null for a constant side."""
+    den = f"SQRT(COVAR_POP({x}, {x}) * COVAR_POP({y}, {y}))"
+    return (f"CASE WHEN {den} = 0 OR {den} IS NULL THEN NULL "
+            f"ELSE GREATEST(LEAST(COVAR_POP({x}, {y}) / {den}, 1.0), -1.0) END")
