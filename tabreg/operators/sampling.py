@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPY_CHUNK = 1 << 20
+# Name of the optional output column holding a row's copy number.
+COPY_COLUMN = "__copy"
 _TWO_53 = 9007199254740992
 
 
@@ -51,19 +53,24 @@ def row_occurrences(df: DataFrame, cols: Sequence[str] | None = None,
                   .drop("__part"))
     groups = small.unionByName(big)
     hi = F.least(F.col("__k"), F.col("__lo") + chunk) - 1
-    return (groups.withColumn("__copy", F.explode(F.sequence(F.col("__lo"), hi)))
+    return (groups.withColumn(COPY_COLUMN, F.explode(F.sequence(F.col("__lo"), hi)))
                   .drop("__k", "__lo"))
 
 
 def with_uniforms(df: DataFrame, names_seeds: dict[str, int],
                   cols: Sequence[str] | None = None,
-                  chunk: int = COPY_CHUNK) -> DataFrame:
-    """Each row occurrence with one uniform column per (name, seed)."""
+                  chunk: int = COPY_CHUNK, keep_copy: bool = False) -> DataFrame:
+    """Each row occurrence with one uniform column per (name, seed).
+
+    With ``keep_copy`` the copy number stays as :data:`COPY_COLUMN`, so a
+    later step can tell identical rows apart (for example to spread them over
+    tasks).
+    """
     cols = list(cols or df.columns)
     occ = row_occurrences(df, cols, chunk)
-    key = [*cols, "__copy"]
+    key = [*cols, COPY_COLUMN]
     occ = occ.withColumns({name: unit_hash(key, seed) for name, seed in names_seeds.items()})
-    return occ.drop("__copy")
+    return occ if keep_copy else occ.drop(COPY_COLUMN)
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int,
@@ -89,26 +96,34 @@ def train_test_split(df: DataFrame, train_share: float = 0.8, seed: int = 17,
 
 
 def kfold_assign(df: DataFrame, folds: int = 3, seed: int = 29,
-                 fold_col: str = "fold", chunk: int = COPY_CHUNK) -> DataFrame:
-    """Every row occurrence once with a fold number in ``0 .. folds-1``."""
+                 fold_col: str = "fold", chunk: int = COPY_CHUNK,
+                 keep_copy: bool = False) -> DataFrame:
+    """Every row occurrence once with a fold number in ``0 .. folds-1``.
+
+    ``keep_copy`` also keeps the copy number (:data:`COPY_COLUMN`).
+    """
     cols = df.columns
-    u = with_uniforms(df, {"__u": seed}, cols, chunk)
+    u = with_uniforms(df, {"__u": seed}, cols, chunk, keep_copy)
+    extra = [COPY_COLUMN] if keep_copy else []
     return u.select(*cols, F.least(F.floor(F.col("__u") * folds), F.lit(folds - 1))
-                    .cast("int").alias(fold_col))
+                    .cast("int").alias(fold_col), *extra)
 
 
 def split_and_folds(df: DataFrame, train_share: float = 0.8, folds: int = 3,
                     split_seed: int = 17, fold_seed: int = 29,
-                    chunk: int = COPY_CHUNK) -> DataFrame:
+                    chunk: int = COPY_CHUNK, keep_copy: bool = False) -> DataFrame:
     """Both a train/test label and a fold number per row occurrence, one pass.
 
     The two come from independent hashes, so folds inside the training part
-    are as balanced as folds over all rows.
+    are as balanced as folds over all rows.  ``keep_copy`` also keeps the
+    copy number (:data:`COPY_COLUMN`).
     """
     cols = df.columns
-    u = with_uniforms(df, {"__u": split_seed, "__v": fold_seed}, cols, chunk)
+    u = with_uniforms(df, {"__u": split_seed, "__v": fold_seed}, cols, chunk, keep_copy)
+    extra = [COPY_COLUMN] if keep_copy else []
     return u.select(
         *cols,
         F.when(F.col("__u") < F.lit(float(train_share)), F.lit("train"))
          .otherwise(F.lit("test")).alias("split"),
-        F.least(F.floor(F.col("__v") * folds), F.lit(folds - 1)).cast("int").alias("fold"))
+        F.least(F.floor(F.col("__v") * folds), F.lit(folds - 1)).cast("int").alias("fold"),
+        *extra)

@@ -43,15 +43,50 @@ def complete_rows(prepared: DataFrame, spec: TableSpec = FLIGHTS) -> DataFrame:
     return prepared.where(not_null(*spec.prepared)).select(*spec.prepared)
 
 
-def training_frame(rows: DataFrame, spec: TableSpec = FLIGHTS) -> DataFrame:
+def training_frame(rows: DataFrame, spec: TableSpec = FLIGHTS,
+                   partitions: int | None = None) -> DataFrame:
     """Model rows laid out the same way whatever the input's file layout.
 
-    Rows are hash-partitioned on all their columns and sorted within each
-    partition, so seeded MLlib steps that draw per partition (bootstrap
-    samples of a forest) repeat for the same rows.  The features are packed
-    into a vector for MLlib; the other columns stay.
+    Seeded MLlib steps draw per partition (a forest's bootstrap samples, the
+    row sample that places a tree's candidate thresholds), so the same rows
+    must land in the same partitions in the same order.  Rows are
+    hash-partitioned on their content and copy number and sorted within each
+    partition; the copy number spreads a row repeated very many times over
+    all partitions instead of one.  Rows from
+    :func:`tabreg.operators.sampling.kfold_assign` with ``keep_copy`` already
+    carry it; otherwise it is derived here.  The partition count is fixed by
+    the data, not by adaptive execution: ``partitions`` when given, else one
+    per :data:`ROWS_PER_PARTITION` rows, at most the session's shuffle
+    partitions (a small table is one partition, so the many small jobs of a
+    tree fit are one task each).  The features are packed into a vector for
+    MLlib; the other columns stay.
     """
     from tabreg.operators.features import assemble_vector
+    from tabreg.operators.sampling import COPY_COLUMN, row_occurrences
+    if COPY_COLUMN not in rows.columns:
+        rows = row_occurrences(rows)
     cols = rows.columns
-    laid_out = rows.repartition(*cols).sortWithinPartitions(*cols)
-    return assemble_vector(laid_out, spec.features, spec.label)
+    n = partitions or layout_partitions(rows)
+    laid_out = rows.repartition(n, *cols).sortWithinPartitions(*cols)
+    return assemble_vector(laid_out, spec.features, spec.label).drop(COPY_COLUMN)
+
+
+# Rows of model input per partition when laying it out for MLlib: a few
+# narrow numeric columns, so about 50 MB of cached vectors.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def layout_partitions(rows: DataFrame) -> int:
+    """Partitions for ``rows``: one per million rows, at most the shuffle
+    partitions.  Costs one count, which depends only on the data."""
+    n = rows.count()
+    return max(1, min(shuffle_partitions(rows.sparkSession), -(-n // ROWS_PER_PARTITION)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions`` as a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)

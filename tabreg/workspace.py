@@ -49,10 +49,14 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{shared_root(spark)}/tabreg/{job}/{key}"
 
 
-def cut_lineage(df, eager: bool = True):
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
-    spark = df.sparkSession
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point RDD checkpoints (used by long MLlib fits) at the shared folder."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_root(spark) + "/rdd")
+
+
+def cut_lineage(df, eager: bool = True):
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
