@@ -40,17 +40,19 @@ def lenient_int(c: str | Column) -> Column:
     return digits.try_cast("int")
 
 
-def text_kind(c: str | Column) -> Column:
+def text_kind(c: str | Column, value: Column | None = None) -> Column:
     """Classify how a raw numeric text reads.
 
     Returns one of ``null``, ``na`` (exactly the missing marker), ``clean`` (an
     optional minus and ASCII digits that fit an INT), ``loose`` (readable by
-    :func:`lenient_int` otherwise) and ``bad`` (everything else).
+    :func:`lenient_int` otherwise) and ``bad`` (everything else).  ``value``
+    may pass :func:`lenient_int` of the same text when it is already computed,
+    so the pattern is not matched twice.
     """
     x = _col(c)
-    value = lenient_int(x)
+    value = lenient_int(x) if value is None else value
     return (F.when(x.isNull(), F.lit("null"))
             .when(x == F.lit(MISSING_MARKER), F.lit("na"))
-            .when(x.rlike(CLEAN_INT_PATTERN) & value.isNotNull(), F.lit("clean"))
-            .when(value.isNotNull(), F.lit("loose"))
-            .otherwise(F.lit("bad")))
+            .when(value.isNull(), F.lit("bad"))
+            .when(x.rlike(CLEAN_INT_PATTERN), F.lit("clean"))
+            .otherwise(F.lit("loose")))

@@ -117,27 +117,30 @@ def stage_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
 
     Stages: ``raw``, ``not_cancelled``, ``prepared``, ``label_known``,
     ``complete`` (no prepared column null) and ``model_ready`` (features and
-    label not null).  Returns one row per stage with its count.
+    label not null).  Returns one row per stage with its count.  Each text is
+    read as an integer once, in a projection ahead of the aggregate.
     """
-    flag_ok = F.coalesce(kept_by_flag(spec), F.lit(False))
-    prepared = kept_rows(df, spec)
     ints = {c: lenient_int(spec.target if c == spec.label else c) for c in spec.prepared}
+    flags = df.select(
+        F.coalesce(kept_by_flag(spec), F.lit(False)).alias("__flag"),
+        kept_rows(df, spec).alias("__prepared"),
+        *[v.isNotNull().alias(f"__known_{c}") for c, v in ints.items()])
 
     def all_known(cols):
-        cond = prepared
+        cond = F.col("__prepared")
         for c in cols:
-            cond = cond & ints[c].isNotNull()
+            cond = cond & F.col(f"__known_{c}")
         return cond
 
     stages = [
         ("raw", F.lit(True)),
-        ("not_cancelled", flag_ok),
-        ("prepared", prepared),
+        ("not_cancelled", F.col("__flag")),
+        ("prepared", F.col("__prepared")),
         ("label_known", all_known([spec.label])),
         ("complete", all_known(spec.prepared)),
         ("model_ready", all_known(spec.model_columns)),
     ]
-    counts = df.agg(*[F.count_if(cond).alias(name) for name, cond in stages])
+    counts = flags.agg(*[F.count_if(cond).alias(name) for name, cond in stages])
     return counts.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("stage"), F.col(name).alias("rows"))
         for name, _ in stages])))
@@ -147,15 +150,21 @@ def numeric_text_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How the values of each numeric text column read, in one scan.
 
     One row per column: ``rows`` and the counts of ``nulls``, ``na``,
-    ``clean``, ``loose`` and ``bad`` values (see :func:`text_kind`).
+    ``clean``, ``loose`` and ``bad`` values (see :func:`text_kind`).  Each
+    value is read once and classified once, in projections ahead of the
+    aggregate, so the patterns are not matched again for every count.
     """
     kinds = ["null", "na", "clean", "loose", "bad"]
     names = {"null": "nulls"}
+    values = df.select(*[F.col(c).alias(f"__x{i}") for i, c in enumerate(columns)],
+                       *[lenient_int(c).alias(f"__v{i}") for i, c in enumerate(columns)])
+    classified = values.select(*[text_kind(f"__x{i}", F.col(f"__v{i}")).alias(f"__k{i}")
+                                 for i in range(len(columns))])
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(columns):
-        k = text_kind(c)
-        aggs += [F.count_if(k == F.lit(kind)).alias(f"__{i}_{kind}") for kind in kinds]
-    wide = df.agg(*aggs)
+    for i in range(len(columns)):
+        aggs += [F.count_if(F.col(f"__k{i}") == F.lit(kind)).alias(f"__{i}_{kind}")
+                 for kind in kinds]
+    wide = classified.agg(*aggs)
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col("__rows").alias("rows"),
                  *[F.col(f"__{i}_{kind}").alias(names.get(kind, kind)) for kind in kinds])

@@ -49,14 +49,21 @@ def linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     four predictors; one row per term with its estimate, intercept last.
 
     The normal-equation solver aggregates the feature Gram matrix in one pass
-    and iterates on the driver.  The fitted model is saved for scoring.
+    and iterates on the driver; no random draws are involved, so the rows
+    need no particular layout.  The fitted model is saved for scoring.
     """
-    data = training_frame(_model_rows(spark, folder))
+    # MLlib passes over its input more than once; keep the narrow vectors so
+    # the raw text is parsed once.
+    data = (feats.assemble_vector(_model_rows(spark, folder), FLIGHTS.features, FLIGHTS.label)
+            .select("features", FLIGHTS.label).persist())
     lr = LinearRegression(featuresCol="features", labelCol=FLIGHTS.label,
                           regParam=REFERENCE_LINEAR["reg_param"],
                           elasticNetParam=REFERENCE_LINEAR["elastic_net_param"],
                           maxIter=REFERENCE_LINEAR["max_iter"], solver="normal")
-    model = lr.fit(data)
+    try:
+        model = lr.fit(data)
+    finally:
+        data.unpersist()
     model.write().overwrite().save(job_folder(spark, "linear_fit", folder) + "/model")
     terms = [(n, float(c)) for n, c in zip(FLIGHTS.features, model.coefficients)]
     terms.append(("intercept", float(model.intercept)))
