@@ -58,13 +58,22 @@ def string_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
 
 
+# Index tables up to this many rows (distinct categories over all columns)
+# are broadcast to the join; larger ones are joined with a shuffle, where
+# adaptive execution splits the partitions of very frequent categories.
+BROADCAST_INDEX_ROWS = 1_000_000
+
+
 def one_hot_slots(df: DataFrame, index: DataFrame, cols: Sequence[str],
-                  suffix: str = "_slot") -> DataFrame:
+                  suffix: str = "_slot", index_rows: int | None = None) -> DataFrame:
     """Add ``<col>_slot``: the category's index, or null for the last index.
 
     A column with k categories has k - 1 slots; the last index sets none, as in
-    dummy coding.  Values missing from the index get null.
+    dummy coding.  Values missing from the index get null.  The index is
+    broadcast when it has at most :data:`BROADCAST_INDEX_ROWS` rows
+    (``index_rows``, counted here when not given).
     """
+    rows = index.count() if index_rows is None else index_rows
     sizes = index.groupBy("column").agg(F.max("index").alias("last"))
     slots = (index.join(sizes, "column")
                   .select("column", "value",
@@ -73,6 +82,8 @@ def one_hot_slots(df: DataFrame, index: DataFrame, cols: Sequence[str],
     for c in cols:
         lookup = slots.where(F.col("column") == F.lit(c)).select(
             F.col("value").alias(f"__v_{c}"), F.col("slot").alias(c + suffix))
+        if rows <= BROADCAST_INDEX_ROWS:
+            lookup = F.broadcast(lookup)
         out = out.join(lookup, out[c].cast("string") == lookup[f"__v_{c}"], "left").drop(f"__v_{c}")
     return out
 

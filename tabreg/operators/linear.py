@@ -133,8 +133,10 @@ class LinearModel:
         """One row per term: ``term``, ``estimate``; the intercept comes last."""
         return spark.createDataFrame(self.terms(), "term string, estimate double")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.to_frame(spark).coalesce(1).write.mode("overwrite").parquet(path)
+    def save(self, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
+        """Write the terms table to ``path``; an existing path is an error
+        unless ``mode`` says otherwise."""
+        self.to_frame(spark).coalesce(1).write.mode(mode).parquet(path)
 
     def sse(self, m: Moments, label: str) -> float:
         """Sum of squared errors on rows summarised by ``m``, from moments only."""

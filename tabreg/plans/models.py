@@ -125,8 +125,9 @@ def tree_fit(spark: SparkSession, folder: str) -> DataFrame:
         model = tree_regressor().fit(data)
     finally:
         data.unpersist()
-    model.write().overwrite().save(job_folder(spark, "tree_fit", folder) + "/model")
-    return tree_nodes(spark, model, FLIGHTS.features)
+    path = job_folder(spark, "tree_fit", folder) + "/model"
+    model.write().overwrite().save(path)
+    return tree_nodes(spark, path, FLIGHTS.features)
 
 
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +199,8 @@ def encoded_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     sizes = {}
     for r in index_rows:
         sizes[r["column"]] = max(sizes.get(r["column"], 0), r["index"] + 1)
-    encoded = feats.one_hot_slots(kept, index, FLIGHTS.categorical, suffix="_idx")
+    encoded = feats.one_hot_slots(kept, index, FLIGHTS.categorical, suffix="_idx",
+                                  index_rows=len(index_rows))
     rows = encoded.where(not_null(*FLIGHTS.model_columns))
     idx_cols = [c + "_idx" for c in FLIGHTS.categorical]
     # The last index of a column has a null slot; give it index k-1 so that

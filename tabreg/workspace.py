@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,14 +40,25 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs.
+# One token per Python process: batch outputs of this run go under it, so an
+# overwrite only ever replaces what this run wrote.
+_RUN_TOKEN = uuid.uuid4().hex[:12]
 
-    The same job over the same inputs maps to the same folder, so a rerun or a
-    restart finds its checkpoint and state again.
+
+def job_folder(spark: SparkSession, job: str, *inputs: str, stable: bool = False) -> str:
+    """The folder of one job over given inputs.
+
+    Batch jobs get a folder of their own per run (the Spark application and
+    this process), so writing with overwrite never touches an earlier run's
+    output.  ``stable`` jobs (stream checkpoints and their state tables) map
+    the same job over the same inputs to the same folder in every run, so a
+    restart resumes where the last run stopped.
     """
     key = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12] if inputs else "default"
-    return f"{shared_root(spark)}/tabreg/{job}/{key}"
+    base = f"{shared_root(spark)}/tabreg/{job}/{key}"
+    if stable:
+        return base
+    return f"{base}/run-{spark.sparkContext.applicationId}-{_RUN_TOKEN}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

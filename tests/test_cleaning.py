@@ -130,3 +130,13 @@ def test_missing_columns_in_contract_order(spark):
     assert missing_columns(df, FLIGHTS.required) == ["Year", "DayofMonth"]
     with pytest.raises(TableValidationError, match="Year, DayofMonth"):
         validate_table(df, FLIGHTS)
+
+
+def test_table_report_lists_problems_without_raising(spark):
+    from tabreg.plans.validation import table_report
+    empty = spark.createDataFrame([], "Year string, Month string")
+    row = table_report(empty, "t", FLIGHTS.required).first()
+    assert (row["rows"], row["status"]) == (0, "empty")
+    assert row["missing"][:2] == ["DayofMonth", "DayOfWeek"]
+    full = table_report(raw(spark, {}, {}), "t", FLIGHTS.required).first()
+    assert (full["rows"], full["missing"], full["status"]) == (2, [], "ok")

@@ -43,14 +43,16 @@ def test_stump_on_one_value_has_no_row(spark):
     assert trees.best_stump(df, "day").count() == 0
 
 
-def test_tree_nodes_obey_their_laws(spark):
+def test_tree_nodes_obey_their_laws(spark, tmp_path):
     rng = random.Random(1)
     rows = [(float(rng.randint(0, 100)), float(rng.randint(0, 10)), 0.0) for _ in range(500)]
     rows = [(a, b, a * 2 + b + rng.random()) for a, b, _ in rows]
     df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
         spark.createDataFrame(rows, "a double, b double, label double"))
     model = trees.tree_regressor(maxDepth=3).fit(df)
-    nodes = {r["node_id"]: r for r in trees.tree_nodes(spark, model, ["a", "b"]).collect()}
+    model.write().save(str(tmp_path / "tree"))
+    nodes = {r["node_id"]: r
+             for r in trees.tree_nodes(spark, str(tmp_path / "tree"), ["a", "b"]).collect()}
     assert nodes[0]["rows"] == 500 and nodes[0]["depth"] == 0
     for i, n in nodes.items():
         assert n["depth"] <= 3
