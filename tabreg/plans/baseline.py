@@ -106,6 +106,20 @@ FROM te, g GROUP BY g.slope, g.intercept, g.n
 DEPARTURE_DELAY_BASELINE_SQL = _baseline_sql()
 
 
+def _baseline_model_cte(name: str, table: str) -> str:
+    """A CTE ``name`` holding the baseline's slope and intercept fitted on raw ``table``."""
+    from tabreg.plans.oracle import prepared_sql
+    lam, alpha = BASELINE_REG_PARAM, BASELINE_ELASTIC_NET
+    return f"""{name} AS (
+  SELECT slope, my - slope * mx AS intercept FROM (
+    SELECT mx, my,
+           SIGN(c / sx) * GREATEST(ABS(c / sx) - {lam * alpha}, 0) / (1 + {lam * (1 - alpha)} / sy) / sx AS slope
+    FROM (SELECT AVG(x) mx, AVG(y) my, STDDEV_POP(x) sx, STDDEV_POP(y) sy, COVAR_POP(x, y) c
+          FROM (SELECT CAST(DepDelay AS DOUBLE) x, CAST(label AS DOUBLE) y
+                FROM ({prepared_sql(table)}) p
+                WHERE DepDelay IS NOT NULL AND label IS NOT NULL) tr) m) f)"""
+
+
 def _predict_sql() -> str:
     from tabreg.plans.oracle import prepared_sql
     lam, alpha = BASELINE_REG_PARAM, BASELINE_ELASTIC_NET

@@ -233,3 +233,22 @@ def encoded_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     coefs = model.coefficients.toArray()
     terms = [(n, float(c)) for n, c in zip(names, coefs)] + [("intercept", float(model.intercept))]
     return spark.createDataFrame(terms, "term string, estimate double")
+
+
+def _stump_sql() -> str:
+    from tabreg.plans.oracle import prepared_sql
+    x = STUMP_FEATURE
+    return f"""WITH p AS ({prepared_sql('flights')}),
+v AS (SELECT {x} AS v, COUNT(*) AS n, CAST(SUM(label) AS DOUBLE) AS s FROM p
+      WHERE {x} IS NOT NULL AND label IS NOT NULL GROUP BY {x}),
+r AS (SELECT v, SUM(n) OVER (ORDER BY v) AS nl, SUM(s) OVER (ORDER BY v) AS sl,
+             SUM(n) OVER () AS nt, SUM(s) OVER () AS st, LEAD(v) OVER (ORDER BY v) AS nv FROM v),
+c AS (SELECT (v + nv) / 2.0 AS threshold, nl, sl, nt - nl AS nr, st - sl AS sr FROM r
+      WHERE nv IS NOT NULL)
+SELECT '{x}' AS feature, threshold, CAST(nl AS BIGINT) AS left_rows, CAST(nr AS BIGINT) AS right_rows,
+       sl / nl AS left_prediction, sr / nr AS right_prediction
+FROM c ORDER BY sl * sl / nl + sr * sr / nr DESC, threshold ASC LIMIT 1"""
+
+
+# What stump_on_day_of_month returns, in SQL over the raw tables.
+STUMP_ON_DAY_OF_MONTH_SQL = _stump_sql()
