@@ -79,7 +79,7 @@ def departure_delay_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _baseline_sql() -> str:
-    from tabreg.plans.oracle import prepared_sql
+    from tabreg.plans.sqltext import prepared_sql
     lam, alpha = BASELINE_REG_PARAM, BASELINE_ELASTIC_NET
     return f"""
 WITH tr AS (SELECT CAST(DepDelay AS DOUBLE) x, CAST(label AS DOUBLE) y
@@ -108,7 +108,7 @@ DEPARTURE_DELAY_BASELINE_SQL = _baseline_sql()
 
 def _baseline_model_cte(name: str, table: str) -> str:
     """A CTE ``name`` holding the baseline's slope and intercept fitted on raw ``table``."""
-    from tabreg.plans.oracle import prepared_sql
+    from tabreg.plans.sqltext import prepared_sql
     lam, alpha = BASELINE_REG_PARAM, BASELINE_ELASTIC_NET
     return f"""{name} AS (
   SELECT slope, my - slope * mx AS intercept FROM (
@@ -121,7 +121,7 @@ def _baseline_model_cte(name: str, table: str) -> str:
 
 
 def _predict_sql() -> str:
-    from tabreg.plans.oracle import prepared_sql
+    from tabreg.plans.sqltext import prepared_sql
     lam, alpha = BASELINE_REG_PARAM, BASELINE_ELASTIC_NET
     return f"""
 WITH tr AS (SELECT CAST(DepDelay AS DOUBLE) x, CAST(label AS DOUBLE) y

@@ -29,7 +29,7 @@ from tabreg.spec import FLIGHTS
 from tabreg.workspace import job_folder
 
 # The elastic net the delay model starts from: regParam, elasticNetParam, maxIter.
-REFERENCE_LINEAR = {"reg_param": 0.3, "elastic_net_param": 0.8, "max_iter": 10}
+DEFAULT_LINEAR = {"reg_param": 0.3, "elastic_net_param": 0.8, "max_iter": 10}
 # The tuned setting reported for the encoded model.
 ENCODED_LINEAR = {"reg_param": 0.1, "elastic_net_param": 1.0, "max_iter": 100}
 STUMP_FEATURE = "DayofMonth"
@@ -57,9 +57,9 @@ def linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     data = (feats.assemble_vector(_model_rows(spark, folder), FLIGHTS.features, FLIGHTS.label)
             .select("features", FLIGHTS.label).persist())
     lr = LinearRegression(featuresCol="features", labelCol=FLIGHTS.label,
-                          regParam=REFERENCE_LINEAR["reg_param"],
-                          elasticNetParam=REFERENCE_LINEAR["elastic_net_param"],
-                          maxIter=REFERENCE_LINEAR["max_iter"], solver="normal")
+                          regParam=DEFAULT_LINEAR["reg_param"],
+                          elasticNetParam=DEFAULT_LINEAR["elastic_net_param"],
+                          maxIter=DEFAULT_LINEAR["max_iter"], solver="normal")
     try:
         model = lr.fit(data)
     finally:
@@ -74,7 +74,7 @@ def linear_fit_converged(spark: SparkSession, folder: str) -> DataFrame:
     """The same elastic net solved to convergence from the moments."""
     m = _moments(spark, folder)
     model = elastic_net(m, FLIGHTS.features, FLIGHTS.label,
-                        REFERENCE_LINEAR["reg_param"], REFERENCE_LINEAR["elastic_net_param"],
+                        DEFAULT_LINEAR["reg_param"], DEFAULT_LINEAR["elastic_net_param"],
                         max_iter=1_000_000, tol=1e-15)
     return model.to_frame(spark)
 
@@ -236,7 +236,7 @@ def encoded_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stump_sql() -> str:
-    from tabreg.plans.oracle import prepared_sql
+    from tabreg.plans.sqltext import prepared_sql
     x = STUMP_FEATURE
     return f"""WITH p AS ({prepared_sql('flights')}),
 v AS (SELECT {x} AS v, COUNT(*) AS n, CAST(SUM(label) AS DOUBLE) AS s FROM p

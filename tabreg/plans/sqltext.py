@@ -1,8 +1,10 @@
-"""SQL statements of what the flight jobs compute, for checking them elsewhere.
+"""Building blocks of the SQL statements that state what the flight jobs return.
 
-Each statement reads the raw tables as views named ``flights`` and
-``flights_holdout`` and uses only standard SQL that DuckDB and Spark both run.
-The tolerant integer reading matches :func:`tabreg.functions.casts.lenient_int`.
+Each job module keeps, beside its code, a SQL statement of its result over the
+raw tables (views named ``flights``, ``flights_holdout``, ``flight_feed`` and
+``flight_csv_lines``), written for DuckDB, so the Spark jobs can be checked
+against an engine that shares none of their code.  The tolerant integer
+reading here matches :func:`tabreg.functions.casts.lenient_int`.
 """
 
 from __future__ import annotations

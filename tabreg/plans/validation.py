@@ -13,7 +13,7 @@ from tabreg.spec import FLIGHTS
 
 
 def table_report(df: DataFrame, name: str, required) -> DataFrame:
-    """One row: table, rows, missing required columns (in contract order) and
+    """One row: table, rows, missing required columns (in the order required) and
     status ``empty`` (wins), ``missing_columns`` or ``ok``.
 
     The column check reads only the schema; the row count is one aggregate.

@@ -125,7 +125,7 @@ def test_empty_table_is_reported_before_missing_columns(spark):
     assert err.value.empty
 
 
-def test_missing_columns_in_contract_order(spark):
+def test_missing_columns_in_required_order(spark):
     df = raw(spark, {}).withColumnRenamed("DayofMonth", "DayOfMonth").drop("Year")
     assert missing_columns(df, FLIGHTS.required) == ["Year", "DayofMonth"]
     with pytest.raises(TableValidationError, match="Year, DayofMonth"):
