@@ -71,3 +71,37 @@ def test_tree_nodes_obey_their_laws(spark, tmp_path):
                              for p, left in path)]
             assert len(routed) == n["rows"]
             assert n["prediction"] == pytest.approx(sum(routed) / len(routed))
+
+
+def _model_rows(spark, n=3000):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(n):
+        a, b = rng.randint(0, 2359), rng.randint(-30, 300)
+        rows.append((a, b, rng.randint(0, 2359), rng.randint(0, 2359), b + rng.randint(-14, 14)))
+    rows += [rows[0]] * 200  # one row repeated many times
+    return spark.createDataFrame(
+        rows, "DepTime int, DepDelay int, CRSArrTime int, CRSDepTime int, label int")
+
+
+def test_training_layout_does_not_depend_on_input_layout(spark):
+    from tabreg.plans.common import training_frame
+    df = _model_rows(spark)
+    a = training_frame(df.coalesce(1), partitions=4).drop("features").rdd.glom().collect()
+    b = training_frame(df.repartition(7), partitions=4).drop("features").rdd.glom().collect()
+    assert a == b
+    # The repeated row is spread over the partitions, not held by one.
+    repeated = tuple(df.first())
+    holding = [sum(1 for r in part if tuple(r) == repeated) for part in a]
+    assert max(holding) < 201 and sum(1 for h in holding if h) > 1
+
+
+def test_seeded_forest_repeats_across_input_layouts(spark):
+    from tabreg.plans.common import training_frame
+    df = _model_rows(spark)
+    fits = []
+    for layout in (df.coalesce(1), df.repartition(5)):
+        data = training_frame(layout, partitions=3).select("features", "label")
+        fits.append(trees.forest_regressor(numTrees=5, maxDepth=4).fit(data))
+    assert fits[0].featureImportances == fits[1].featureImportances
+    assert fits[0].totalNumNodes == fits[1].totalNumNodes
