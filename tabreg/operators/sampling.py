@@ -5,11 +5,12 @@ so the same seed gives different rows once the input is partitioned or laid
 out differently.  Here every row occurrence gets uniforms that depend only on
 its content, its copy number among identical rows, and the seed:
 
-1. identical rows are counted with a map-side-combined aggregate, so a row
-   repeated a billion times is one partial record per task, not a hot key;
-2. groups with more copies than ``chunk`` are cut into chunks that are spread
-   over tasks before the copies are generated again, so no single task
-   regenerates a third of the table;
+1. rows whose 64-bit content hash occurs once (nearly all of them) are copy 0
+   and stay where they are; only rows whose hash repeats are shuffled;
+2. those are counted with a map-side-combined aggregate, so a row repeated a
+   billion times is one partial record per task, not a hot key, and groups
+   with more copies than ``chunk`` are cut into chunks spread over tasks
+   before the copies are generated again;
 3. each copy ``i`` gets ``u = xxhash64(row, i, seed)`` scaled to [0, 1).
 
 The result is the same multiset for the same input and seed whatever the
@@ -36,13 +37,46 @@ def unit_hash(cols: Sequence[Column | str], seed: int) -> Column:
     return F.pmod(h, F.lit(_TWO_53)).cast("double") / F.lit(float(_TWO_53))
 
 
+# Row hashes seen more than once, up to this many, are broadcast to mark the
+# rows that need copy numbers; beyond it every row takes the grouped path.
+BROADCAST_REPEATED_HASHES = 5_000_000
+
+
 def row_occurrences(df: DataFrame, cols: Sequence[str] | None = None,
-                    chunk: int = COPY_CHUNK) -> DataFrame:
+                    chunk: int = COPY_CHUNK,
+                    broadcast_limit: int = BROADCAST_REPEATED_HASHES) -> DataFrame:
     """Every row of ``df`` again, with ``__copy``: its number among identical rows.
 
     Only the columns ``cols`` (default: all) are kept; they define identity.
+    Most rows occur once and get copy 0 where they are, without a shuffle:
+    a 64-bit hash of each row is counted (map-side combined, a few bytes per
+    row), and only rows whose hash occurs more than once are grouped to
+    number their copies.  The set of such hashes is broadcast when it has at
+    most ``broadcast_limit`` entries; otherwise every row is grouped.  Either
+    way the result is the same.
     """
     cols = list(cols or df.columns)
+    hashed = df.select(*cols).withColumn("__h", F.xxhash64(*[F.col(c) for c in cols]))
+    repeated = (hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__k"))
+                      .where(F.col("__k") > 1).select("__h", F.lit(True).alias("__rep")))
+    if repeated.count() > broadcast_limit:
+        return grouped_occurrences(df, cols, chunk)
+    marked = hashed.join(F.broadcast(repeated), "__h", "left")
+    single = (marked.where(F.col("__rep").isNull())
+                    .select(*cols, F.lit(0).cast("bigint").alias(COPY_COLUMN)))
+    multi = grouped_occurrences(marked.where(F.col("__rep")), cols, chunk)
+    return single.unionByName(multi)
+
+
+def grouped_occurrences(df: DataFrame, cols: Sequence[str], chunk: int = COPY_CHUNK) -> DataFrame:
+    """:func:`row_occurrences` by grouping every row on its content.
+
+    Identical rows are counted with a map-side-combined aggregate, so a row
+    repeated a billion times is one partial record per task; groups with
+    more than ``chunk`` copies are cut into chunks spread over tasks before
+    the copies are generated again.
+    """
+    cols = list(cols)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__k"))
     small = counted.where(F.col("__k") <= chunk).withColumn("__lo", F.lit(0).cast("bigint"))
     big = (counted.where(F.col("__k") > chunk)
