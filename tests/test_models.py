@@ -84,3 +84,16 @@ def test_encoded_fit_names_every_slot(spark, sf001):
     assert terms[:4] == list(FLIGHTS.features) and terms[-1] == "intercept"
     assert all("=" in t for t in terms[4:-1])
     assert len(set(terms)) == len(terms)
+
+
+def test_selection_then_tuning_laws(spark, sf001):
+    from tabreg.plans import features as feature_jobs
+    from tabreg.plans import tuning
+    row = tuning.select_then_tune_linear(spark, sf001).first()
+    chosen = row["features"]
+    assert len(chosen) == 4 and "label" not in chosen and "Year" not in chosen
+    assert row["test_rows"] > 0 and row["test_rmse"] > 0
+    # On all rows (not just training rows) the same strong predictors lead.
+    ranked = sorted(feature_jobs.select_top_features(spark, sf001).collect(),
+                    key=lambda r: r["rank"])
+    assert chosen[0] == ranked[0]["feature"]
