@@ -127,3 +127,64 @@ def spread(counts: np.ndarray) -> np.ndarray:
     counts = np.asarray(counts, np.int64)
     ends = np.cumsum(counts)
     return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int
+                 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows sorted by their first ``keys`` columns (64-bit integers, not null),
+    cut so that no group is split: (rows, bounds of the groups in them)."""
+    kept: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [np.asarray(batch.column(k)) for k in range(keys)]
+        change = np.zeros(batch.num_rows, bool)
+        for column in columns:
+            change[1:] |= column[1:] != column[:-1]
+        change[0] = last is not None and last != tuple(int(c[0]) for c in columns)
+        last = tuple(int(c[-1]) for c in columns)
+        cuts = np.flatnonzero(change)
+        if len(cuts):
+            if cuts[0]:
+                kept.append(batch.slice(0, cuts[0]))
+            yield from _joined(kept, keys)
+            if len(cuts) > 1:
+                yield from _joined([batch.slice(cuts[0], cuts[-1] - cuts[0])], keys)
+            kept = [batch.slice(cuts[-1])]
+        else:
+            kept.append(batch)
+    yield from _joined(kept, keys)
+
+
+def _joined(parts: list[pa.RecordBatch], keys: int):
+    if not parts:
+        return
+    rows = parts[0] if len(parts) == 1 else pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+    change = np.zeros(rows.num_rows, bool)
+    change[0] = True
+    for k in range(keys):
+        column = np.asarray(rows.column(k))
+        change[1:] |= column[1:] != column[:-1]
+    yield rows, np.append(np.flatnonzero(change), rows.num_rows)
+
+
+class Sets:
+    """Disjoint sets of 0..n-1, each named by its smallest member."""
+
+    def __init__(self, n: int):
+        self.parent = list(range(n))
+
+    def find(self, i: int) -> int:
+        parent = self.parent
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    def join(self, i: int, j: int) -> None:
+        i, j = self.find(i), self.find(j)
+        if i != j:
+            self.parent[max(i, j)] = min(i, j)
+
+    def roots(self) -> np.ndarray:
+        return np.fromiter(map(self.find, range(len(self.parent))), np.int64, len(self.parent))
