@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,10 +62,14 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return text, first - offsets[text], last - offsets[text], hashes[anchor[first]], whole
 
 
-def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
+def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) -> DataFrame:
     """Starts of repeated strings per text: (doc, mark, starts), with ``starts``
-    an array of (first, last) ranges.  ``docs`` holds (doc, mark, text); rows
-    equal in doc and mark have equal texts."""
+    an array of (first, last) ranges.
+
+    ``docs`` holds (doc, mark, text); rows equal in doc and mark have equal
+    texts.  ``rows`` holds the same with each whole row as a struct; reading it
+    unchanged lets Spark shuffle the texts once for this and for the caller.
+    """
 
     def find(batches):
         for batch in batches:
@@ -78,7 +83,7 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
                     ["doc", "mark", "first", "last", "anchor", "whole"])
 
     runs = docs.mapInArrow(
-        find, "doc long, mark long, first int, last int, anchor long, whole long")
+        find, "doc long, mark int, first int, last int, anchor long, whole long")
     equal = Window.partitionBy("anchor", "whole")
     alike = Window.partitionBy("anchor")
     runs = (runs.withColumn("nth", F.row_number().over(equal.orderBy("doc", "mark", "first")))
@@ -95,9 +100,10 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             doc, mark = np.asarray(batch.column(0)), np.asarray(batch.column(1))
             runs = batch.column(3)
+            texts = pa.compute.struct_field(batch.column(2), text)
             ends = np.concatenate(([0], np.cumsum(np.asarray(runs.value_lengths()))))
             first, last = (np.asarray(runs.flatten().field(k), np.int64) for k in range(2))
-            for i, j, data, offsets in text_slices(batch.column(2)):
+            for i, j, data, offsets in text_slices(texts):
                 prefix = prefix_hashes(data)
                 here = slice(ends[i], ends[j])
                 row = np.repeat(np.arange(i, j), np.diff(ends[i:j + 1]))
@@ -112,11 +118,13 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
 
     compared = (marked.select("doc", "mark", F.filter("runs", lambda r: r["compared"]).alias("runs"))
                 .where(F.size("runs") > 0))
-    single = (docs.dropDuplicates(["doc", "mark"]).join(compared, ["doc", "mark"])
-              .select("doc", "mark", "text", "runs")
-              .mapInArrow(strings, "string long, doc long, mark long, start int"))
-    again = (single.withColumn("copies", F.count("*").over(Window.partitionBy("string")))
-             .where("copies > 1").select("doc", "mark", F.struct(
+    single = (rows.join(compared, ["doc", "mark"]).select("doc", "mark", "row", "runs")
+              .mapInArrow(strings, "string long, doc long, mark int, start int"))
+    # Repeated rows give the same places again, so places are told apart.
+    places = Window.partitionBy("string")
+    place = F.struct("doc", "mark", "start")
+    again = (single.withColumn("elsewhere", F.min(place).over(places) != F.max(place).over(places))
+             .where("elsewhere").select("doc", "mark", F.struct(
                  F.col("start").alias("first"), F.col("start").alias("last")).alias("range")))
     whole = marked.select("doc", "mark", F.explode(F.filter(
         "runs", lambda r: r["repeated"])).alias("run")).select(
@@ -133,8 +141,7 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> D
     places of their own, so their texts go from ``length`` bytes on.  A column
     named ``cut`` is replaced.
     """
-    keys = [F.coalesce(F.xxhash64(F.lit(1), text), F.lit(0)).alias("doc"),
-            F.xxhash64(F.lit(2), text).alias("mark")]
+    keys = [F.xxhash64(text).alias("doc"), F.hash(text).alias("mark")]
     texts = docs.select(*keys, F.coalesce(text, F.lit("")).alias("text"))
 
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
@@ -162,7 +169,7 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> D
             [("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *keys)
-    joined = rows.join(repeated_starts(texts, length), ["doc", "mark"], "left")
+    joined = rows.join(repeated_starts(texts, rows, length, text), ["doc", "mark"], "left")
     return joined.withColumn("cut", cut(F.col("row").getField(text), "starts")).select(
         *[F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "cut"], "cut")
 
