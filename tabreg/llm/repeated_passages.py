@@ -9,31 +9,39 @@ for every byte:
    and equal strings have equal anchors.  So there is one row per run, about one
    per 90 bytes, and runs whose anchor occurs once are done.
 2. Runs that are equal as a whole are repeated as a whole.
-3. Only where runs with one anchor differ, around edits and passage ends, are
-   single strings compared, one copy of each distinct run.
+3. Where runs with one anchor differ, around edits and passage ends, one copy of
+   each distinct run is cut into blocks of a few strings.  What all strings of a
+   block have in common must occur elsewhere, or none of them is repeated.
+4. Only where such blocks differ as a whole are single strings compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from tabreg.llm.arrays import mix, prefix_hashes, range_hashes, spread, text_slices
 from tabreg.sources.tables import read_table
 
 #: Bytes hashed at each place to choose anchors.
 ANCHOR_BYTES = 24
+#: Neighbouring strings in a block.
+BLOCK_STRINGS = 16
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of consecutive starts of ``length``-byte strings with one anchor:
-    (text, first start, last start, hash of the anchor, hash of the whole run)."""
+    (text, first start, last start, the anchor's place, hash of the anchor, hash
+    of the whole run)."""
     wide = min(ANCHOR_BYTES, length)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     prefix = prefix_hashes(data)
     place = np.arange(len(data) - wide + 1)
     hashes = range_hashes(prefix, place, place + wide)
@@ -59,7 +67,50 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     text = np.searchsorted(offsets, first, "right") - 1
     whole = range_hashes(prefix, first, last + length)
     whole = mix(whole ^ mix((anchor[first] - first).astype(np.uint64)))
-    return text, first - offsets[text], last - offsets[text], hashes[anchor[first]], whole
+    begin = offsets[text]
+    return (text, first - begin, last - begin, anchor[first] - begin, hashes[anchor[first]], whole)
+
+
+def string_blocks(data, begin, first, last, anchor, length: int, size: int) -> tuple[np.ndarray, ...]:
+    """Ranges ``first:last`` of starts cut into blocks of at most ``size`` at fixed
+    distances from the anchor: (range, first start, last start, hash of what all
+    strings of the block share, hash of the whole block).  ``begin`` is where each
+    range's text begins in ``data``."""
+    low, high = (anchor - last) // size, (anchor - first) // size
+    number = high - low + 1
+    row = np.repeat(np.arange(len(first)), number)
+    block = low[row] + spread(number)
+    end = anchor[row] - block * size
+    one, two = np.maximum(first[row], end - size + 1), np.minimum(last[row], end)
+    prefix, begin = prefix_hashes(data), begin[row]
+    shared = range_hashes(prefix, begin + end, begin + end - size + 1 + length)
+    whole = range_hashes(prefix, begin + one, begin + two + length)
+    return row, one, two, shared, mix(whole ^ mix((end - one).astype(np.uint64)))
+
+
+RUN = "doc long, mark int, first int, last int, anchor int, shared long, whole long"
+
+
+def _run_rows(doc, mark, first, last, anchor, shared, whole) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc, pa.int64()), pa.array(mark, pa.int32()),
+         *(pa.array(x, pa.int32()) for x in (first, last, anchor)),
+         *(pa.array(x.view(np.int64)) for x in (shared, whole))],
+        ["doc", "mark", "first", "last", "anchor", "shared", "whole"])
+
+
+def _judged(runs: DataFrame, elsewhere: Callable[[WindowSpec], Column]) -> DataFrame:
+    """Per text the runs that are repeated as a whole, and those to look into: one
+    copy of each where runs share a part but differ.  ``elsewhere`` tells over the
+    window of equal runs whether there are several."""
+    equal, alike = Window.partitionBy("shared", "whole"), Window.partitionBy("shared")
+    return (runs.withColumn("nth", F.row_number().over(equal.orderBy("doc", "mark", "first")))
+            .withColumn("repeated", elsewhere(equal))
+            .withColumn("mixed", F.min("whole").over(alike) != F.max("whole").over(alike))
+            .where("repeated OR mixed AND nth = 1")
+            .groupBy("doc", "mark").agg(F.collect_list(F.struct(
+                "first", "last", "anchor", "repeated",
+                (F.col("mixed") & (F.col("nth") == 1)).alias("open"))).alias("runs")))
 
 
 def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) -> DataFrame:
@@ -75,61 +126,39 @@ def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) ->
         for batch in batches:
             doc, mark = np.asarray(batch.column(0)), np.asarray(batch.column(1))
             for i, _, data, offsets in text_slices(batch.column(2)):
-                text, first, last, anchor, whole = anchor_runs(data, offsets, length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc[i + text]), pa.array(mark[i + text]),
-                     pa.array(first, pa.int32()), pa.array(last, pa.int32()),
-                     pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
-                    ["doc", "mark", "first", "last", "anchor", "whole"])
-
-    runs = docs.mapInArrow(
-        find, "doc long, mark int, first int, last int, anchor long, whole long")
-    equal = Window.partitionBy("anchor", "whole")
-    alike = Window.partitionBy("anchor")
-    runs = (runs.withColumn("nth", F.row_number().over(equal.orderBy("doc", "mark", "first")))
-            .withColumn("copies", F.count("*").over(equal))
-            .withColumn("mixed", F.min("whole").over(alike) != F.max("whole").over(alike))
-            .where("copies > 1 OR mixed"))
-    # One row per run that is repeated as a whole or must be looked into.
-    marked = (runs.where("copies > 1 OR nth = 1")
-              .groupBy("doc", "mark").agg(F.collect_list(F.struct(
-                  "first", "last", (F.col("copies") > 1).alias("repeated"),
-                  (F.col("mixed") & (F.col("nth") == 1)).alias("compared"))).alias("runs")))
-
-    def strings(batches):
-        for batch in batches:
-            doc, mark = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-            runs = batch.column(3)
-            texts = pa.compute.struct_field(batch.column(2), text)
-            ends = np.concatenate(([0], np.cumsum(np.asarray(runs.value_lengths()))))
-            first, last = (np.asarray(runs.flatten().field(k), np.int64) for k in range(2))
-            for i, j, data, offsets in text_slices(texts):
-                prefix = prefix_hashes(data)
-                here = slice(ends[i], ends[j])
-                row = np.repeat(np.arange(i, j), np.diff(ends[i:j + 1]))
-                number = last[here] - first[here] + 1
-                start = np.repeat(first[here], number) + spread(number)
-                row = np.repeat(row, number)
-                at = offsets[row - i] + start
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range_hashes(prefix, at, at + length).view(np.int64)),
-                     pa.array(doc[row]), pa.array(mark[row]), pa.array(start, pa.int32())],
-                    ["string", "doc", "mark", "start"])
-
-    compared = (marked.select("doc", "mark", F.filter("runs", lambda r: r["compared"]).alias("runs"))
-                .where(F.size("runs") > 0))
-    single = (rows.join(compared, ["doc", "mark"]).select("doc", "mark", "row", "runs")
-              .mapInArrow(strings, "string long, doc long, mark int, start int"))
-    # Repeated rows give the same places again, so places are told apart.
-    places = Window.partitionBy("string")
-    place = F.struct("doc", "mark", "start")
-    again = (single.withColumn("elsewhere", F.min(place).over(places) != F.max(place).over(places))
-             .where("elsewhere").select("doc", "mark", F.struct(
-                 F.col("start").alias("first"), F.col("start").alias("last")).alias("range")))
-    whole = marked.select("doc", "mark", F.explode(F.filter(
-        "runs", lambda r: r["repeated"])).alias("run")).select(
-            "doc", "mark", F.struct("run.first", "run.last").alias("range"))
-    return whole.unionByName(again).groupBy("doc", "mark").agg(F.collect_list("range").alias("starts"))
+                row, *run = anchor_runs(data, offsets, length)
+                yield _run_rows(doc[i + row], mark[i + row], *run)
+
+    def blocks_of(size: int):
+        def cut(batches):
+            for batch in batches:
+                doc, mark = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+                runs, texts = batch.column(3), pa.compute.struct_field(batch.column(2), text)
+                ends = np.concatenate(([0], np.cumsum(np.asarray(runs.value_lengths()))))
+                places = [np.asarray(runs.flatten().field(k), np.int64) for k in range(3)]
+                for i, j, data, offsets in text_slices(texts):
+                    first, last, anchor = (x[ends[i]:ends[j]] for x in places)
+                    of = np.repeat(np.arange(j - i), np.diff(ends[i:j + 1]))
+                    row, one, two, shared, whole = string_blocks(
+                        data, offsets[of], first, last, anchor, length, size)
+                    at = i + of[row]
+                    yield _run_rows(doc[at], mark[at], one, two, anchor[row], shared, whole)
+        return cut
+
+    # Repeated rows are places of their own.  Later they give the same places
+    # again, which must not count twice.
+    place = F.struct("doc", "mark", "first")
+    levels = [_judged(docs.mapInArrow(find, RUN), lambda equal: F.count("*").over(equal) > 1)]
+    for size in (BLOCK_STRINGS, 1):
+        still = (levels[-1].select("doc", "mark", F.filter("runs", lambda r: r["open"]).alias("runs"))
+                 .where(F.size("runs") > 0))
+        levels.append(_judged(rows.join(still, ["doc", "mark"]).select("doc", "mark", "row", "runs")
+                              .mapInArrow(blocks_of(size), RUN),
+                              lambda equal: F.min(place).over(equal) != F.max(place).over(equal)))
+    found = [level.select("doc", "mark", F.filter("runs", lambda r: r["repeated"]).alias("runs"))
+             for level in levels]
+    return (found[0].unionByName(found[1]).unionByName(found[2]).groupBy("doc", "mark")
+            .agg(F.flatten(F.collect_list("runs")).alias("starts")))
 
 
 def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
