@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tabreg.llm.arrays import mix, prefix_hashes, range_hashes, spread, text_slices
+from tabreg.llm.staging import free_name
 from tabreg.sources.tables import read_table
 
 #: Bytes hashed at each place to choose anchors.
@@ -161,14 +162,15 @@ def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) ->
             .agg(F.flatten(F.collect_list("runs")).alias("starts")))
 
 
-def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``cut``: kept (the bytes left, binary),
+def without_repeats(docs: DataFrame, length: int = 200, text: str = "text",
+                    name: str = "cut") -> DataFrame:
+    """``docs`` with a struct column ``name``: kept (the bytes left, binary),
     n_removed (bytes) and n_spans (runs of removed bytes).
 
     Texts are UTF-8 bytes, a null text has none, and strings never cross texts.
     Whether a string is repeated is judged on the input.  Repeated rows are
     places of their own, so their texts go from ``length`` bytes on.  A column
-    named ``cut`` is replaced.
+    that has this name already is replaced.
     """
     keys = [F.xxhash64(text).alias("doc"), F.hash(text).alias("mark")]
     texts = docs.select(*keys, F.coalesce(text, F.lit("")).alias("text"))
@@ -199,8 +201,31 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> D
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *keys)
     joined = rows.join(repeated_starts(texts, rows, length, text), ["doc", "mark"], "left")
-    return joined.withColumn("cut", cut(F.col("row").getField(text), "starts")).select(
-        *[F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "cut"], "cut")
+    return joined.select("row", cut(F.col("row").getField(text), "starts").alias("cut")).select(
+        *[F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != name.lower()],
+        F.col("cut").alias(name))
+
+
+def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with repeated passages taken out of ``text``, columns unchanged.
+
+    A character goes when any of its bytes does.  A column ``n_chars`` is brought
+    up to date; null texts stay null.
+    """
+    name = free_name(docs, "cut")
+    cut = without_repeats(docs, length, name=name)
+
+    @F.arrow_udf("string")
+    def whole_characters(kept: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()],
+                        pa.string())
+
+    changed = cut.withColumn("text", F.when(F.col(name)["n_removed"] > 0, whole_characters(
+        F.when(F.col(name)["n_removed"] > 0, F.col(name)["kept"]))).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.when(
+            F.col(name)["n_removed"] > 0, F.char_length("text")).otherwise(F.col("n_chars")))
+    return changed.select(*docs.columns)
 
 
 def passage_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -332,3 +332,15 @@ def text_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of all ``documents``: 4-word shingles, similarity
     0.85 or more."""
     return similar_classes(read_table(spark, folder, "documents"), 4, 85)
+
+
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each class of similar ones, columns unchanged.
+
+    The document with the smallest doc_id stays, and one row of it.  Rows without
+    doc_id stay all.
+    """
+    classes = similar_classes(docs, words, percent)
+    kept = classes.where("doc_id = component_id").select("doc_id")
+    named = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
