@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabreg.llm.staging import staged
+from tabreg.llm.staging import small_batches, staged
 from tabreg.llm.tokens import shared_encoder, tokenizer_file
 from tabreg.sources.tables import read_table
 
@@ -100,6 +100,7 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int,
     documents are cut.  ``task`` and ``nth`` number the pieces of each length,
     so the result must be written once before use.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def cut(batches):

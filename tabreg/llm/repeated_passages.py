@@ -24,10 +24,11 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import WindowSpec
 
 from tabreg.llm.arrays import mix, prefix_hashes, range_hashes, spread, text_slices
-from tabreg.llm.staging import free_name
+from tabreg.llm.staging import free_name, small_batches
 from tabreg.sources.tables import read_table
 
 #: Bytes hashed at each place to choose anchors.
@@ -175,33 +176,36 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text",
     keys = [F.xxhash64(text).alias("doc"), F.hash(text).alias("mark")]
     texts = docs.select(*keys, F.coalesce(text, F.lit("")).alias("text"))
 
-    @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        ends = np.concatenate(([0], np.cumsum(np.asarray(starts.value_lengths().fill_null(0)))))
-        first, last = (np.asarray(starts.flatten().field(k), np.int64) for k in range(2))
-        out = []
-        for i, j, data, offsets in text_slices(texts):
-            row = np.repeat(np.arange(j - i), np.diff(ends[i:j + 1]))
-            here = slice(ends[i], ends[j])
-            cover = np.zeros(len(data) + 1, np.int32)
-            np.add.at(cover, offsets[row] + first[here], 1)
-            np.add.at(cover, offsets[row] + last[here] + length, -1)
-            gone = np.cumsum(cover[:-1]) > 0
-            heads = gone.copy()
-            heads[1:] &= ~gone[:-1]
-            heads[offsets[:-1][np.diff(offsets) > 0]] = gone[offsets[:-1][np.diff(offsets) > 0]]
-            removed, spans = (np.concatenate(([0], np.cumsum(x)))[offsets] for x in (gone, heads))
-            kept = pa.Array.from_buffers(pa.binary(), j - i, [
-                None, pa.py_buffer((offsets - removed).astype(np.int32)), pa.py_buffer(data[~gone])])
-            out.append(pa.StructArray.from_arrays(
-                [kept, pa.array(np.diff(removed)), pa.array(np.diff(spans))],
-                ["kept", "n_removed", "n_spans"]))
-        return pa.concat_arrays(out) if out else pa.array([], pa.struct(
-            [("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
-
+    def cut(batches):
+        for batch in batches:
+            runs = batch.column(1)
+            texts = pa.compute.struct_field(batch.column(0), text)
+            ends = np.concatenate(([0], np.cumsum(np.asarray(runs.value_lengths().fill_null(0)))))
+            first, last = (np.asarray(runs.flatten().field(k), np.int64) for k in range(2))
+            for i, j, data, offsets in text_slices(texts):
+                row = np.repeat(np.arange(j - i), np.diff(ends[i:j + 1]))
+                here = slice(ends[i], ends[j])
+                change = np.bincount(offsets[row] + first[here], minlength=len(data) + 1)
+                change -= np.bincount(offsets[row] + last[here] + length, minlength=len(data) + 1)
+                gone = np.cumsum(change[:-1]) > 0
+                heads = gone.copy()
+                heads[1:] &= ~gone[:-1]
+                begins = offsets[:-1][np.diff(offsets) > 0]
+                heads[begins] = gone[begins]
+                removed, spans = (np.concatenate(([0], np.cumsum(x)))[offsets] for x in (gone, heads))
+                kept = pa.Array.from_buffers(pa.binary(), j - i, [
+                    None, pa.py_buffer((offsets - removed).astype(np.int32)), pa.py_buffer(data[~gone])])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(i, j - i), pa.StructArray.from_arrays(
+                        [kept, pa.array(np.diff(removed)), pa.array(np.diff(spans))],
+                        ["kept", "n_removed", "n_spans"])], ["row", "cut"])
+
+    small_batches(docs.sparkSession)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *keys)
     joined = rows.join(repeated_starts(texts, rows, length, text), ["doc", "mark"], "left")
-    return joined.select("row", cut(F.col("row").getField(text), "starts").alias("cut")).select(
+    schema = StructType([joined.select("row").schema[0]]).add(
+        "cut", "struct<kept: binary, n_removed: long, n_spans: long>")
+    return joined.select("row", "starts").mapInArrow(cut, schema).select(
         *[F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != name.lower()],
         F.col("cut").alias(name))
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.arrays import text_slices
+from tabreg.llm.staging import small_batches
 from tabreg.llm.tokens import Words
 from tabreg.sources.tables import read_table
 
@@ -114,6 +115,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     Toxic documents are graded by how many distinct telling words they hold.
     Null labels are ignored.  Without toxic examples all documents get severity 0.
     """
+    small_batches(docs.sparkSession)
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").distinct()
     share = min(1.0, training_rows / max(labels.count(), 1))
     # A bounded number of short rows.

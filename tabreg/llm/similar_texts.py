@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tabreg.llm.arrays import Sets, mix, spaced_words, spread, text_slices, whole_groups
 from tabreg.llm.components import components
-from tabreg.llm.staging import staged
+from tabreg.llm.staging import small_batches, staged
 from tabreg.sources.tables import read_table
 
 #: Text bytes and documents compared in one step; larger groups are split into
@@ -253,6 +253,7 @@ def similar_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                         np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))],
                     ["doc_id", "n_shingles", "sum", "xor", "parts"])
 
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     described = staged(docs.mapInArrow(
         describe, "doc_id long, n_shingles long, sum long, xor long, parts array<long>"), "sets")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabreg.workspace import job_folder
 
@@ -27,3 +27,15 @@ def free_name(df: DataFrame, base: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Sends rows to Python in batches of 8 MB instead of Spark's default 64 MB,
+    of which an executor holds several per core.  A session that has set
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` itself keeps its value."""
+    if spark.conf.get(BATCH_SETTING) in ("67108864b", "64MB", "67108864"):
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))

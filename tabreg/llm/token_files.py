@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tabreg.llm.staging import small_batches
 from tabreg.llm.tokens import shared_encoder, tokenizer_file
 from tabreg.sources.tables import read_table
 from tabreg.workspace import job_folder
@@ -90,6 +91,7 @@ def write_token_files(docs: DataFrame, path: str, spec: str, end_id: int) -> Non
     share one follow each other in the order of their texts.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(spec)
     vocabulary = Tokenizer.from_str(spec).get_vocab_size()
     bits = max(1, int(max(vocabulary - 1, end_id)).bit_length())

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.arrays import spaced_words, text_slices
+from tabreg.llm.staging import small_batches
 from tabreg.sources.tables import read_table
 
 #: About so many rows fit the scorer, chosen by hash.
@@ -169,6 +170,7 @@ def fit_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityM
     The labellers' accuracies come from the votes on all texts; the scorer is
     fitted on about ``training_rows`` of them, chosen by hash.
     """
+    small_batches(docs.sparkSession)
     kinds = len(LABELLERS)
 
     def vote(batches):
