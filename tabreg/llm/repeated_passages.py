@@ -203,8 +203,8 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text",
     small_batches(docs.sparkSession)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *keys)
     joined = rows.join(repeated_starts(texts, rows, length, text), ["doc", "mark"], "left")
-    schema = StructType([joined.select("row").schema[0]]).add(
-        "cut", "struct<kept: binary, n_removed: long, n_spans: long>")
+    result = StructType.fromDDL("cut struct<kept: binary, n_removed: long, n_spans: long>")
+    schema = StructType([joined.schema["row"], *result.fields])
     return joined.select("row", "starts").mapInArrow(cut, schema).select(
         *[F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != name.lower()],
         F.col("cut").alias(name))
