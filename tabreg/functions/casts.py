@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 # An optional sign, ASCII digits, then optionally a point and more digits,
 # with spaces allowed around the number.  Group 1 is the integer part.
-LOOSE_INT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+LOOSE_INT_PATTERN = r"^ *([+-]?[0-9]+)([.][0-9]*)? *\z"
 
 # A clean integer: an optional minus sign and ASCII digits, nothing else.
-CLEAN_INT_PATTERN = r"^-?[0-9]+$"
+CLEAN_INT_PATTERN = r"^-?[0-9]+\z"
 
 # The marker raw files use for a missing value.
 MISSING_MARKER = "NA"

@@ -138,6 +138,13 @@ class LinearModel:
         unless ``mode`` says otherwise."""
         self.to_frame(spark).coalesce(1).write.mode(mode).parquet(path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+        """The model that :meth:`save` wrote, ready to score other tables."""
+        terms = {r["term"]: r["estimate"] for r in spark.read.parquet(path).collect()}
+        intercept = terms.pop("intercept")
+        return cls(tuple(terms), tuple(terms.values()), intercept)
+
     def sse(self, m: Moments, label: str) -> float:
         """Sum of squared errors on rows summarised by ``m``, from moments only."""
         return float(m.n * self.mse(m, label))

@@ -56,9 +56,8 @@ def training_frame(rows: DataFrame, spec: TableSpec = FLIGHTS,
     :func:`tabreg.operators.sampling.kfold_assign` with ``keep_copy`` already
     carry it; otherwise it is derived here.  The partition count is fixed by
     the data, not by adaptive execution: ``partitions`` when given, else one
-    per :data:`ROWS_PER_PARTITION` rows, at most the session's shuffle
-    partitions (a small table is one partition, so the many small jobs of a
-    tree fit are one task each).  The features are packed into a vector for
+    per :data:`ROWS_PER_PARTITION` rows (a small table is one partition, so the
+    many small jobs of a tree fit are one task each).  The features are packed into a vector for
     MLlib; the other columns stay.
     """
     from tabreg.operators.features import assemble_vector
@@ -77,16 +76,7 @@ ROWS_PER_PARTITION = 1_000_000
 
 
 def layout_partitions(rows: DataFrame) -> int:
-    """Partitions for ``rows``: one per million rows, at most the shuffle
-    partitions.  Costs one count, which depends only on the data."""
-    n = rows.count()
-    return max(1, min(shuffle_partitions(rows.sparkSession), -(-n // ROWS_PER_PARTITION)))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's ``spark.sql.shuffle.partitions`` as a number."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", None)
-    try:
-        return max(1, int(value))
-    except (TypeError, ValueError):
-        return max(1, spark.sparkContext.defaultParallelism)
+    """Partitions for ``rows``: one per :data:`ROWS_PER_PARTITION`, whatever the
+    session's settings, so the same rows and seed give the same model.  Costs one
+    count."""
+    return max(1, -(-rows.count() // ROWS_PER_PARTITION))

@@ -219,12 +219,13 @@ def encoded_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
                                 outputCol="features", handleInvalid="skip")
     data = assembler.transform(vec).select("features", FLIGHTS.label).persist()
     try:
-        n_features = len(FLIGHTS.features) + sum(max(sizes[c] - 1, 0) for c in FLIGHTS.categorical)
-        lr = LinearRegression(featuresCol="features", labelCol=FLIGHTS.label,
+        # One solver at any width: it passes over the cached rows per iteration,
+        # where the normal equations would need a matrix of all features.
+        lr =LinearRegression(featuresCol="features", labelCol=FLIGHTS.label,
                               regParam=ENCODED_LINEAR["reg_param"],
                               elasticNetParam=ENCODED_LINEAR["elastic_net_param"],
                               maxIter=ENCODED_LINEAR["max_iter"],
-                              solver="normal" if n_features <= 4096 else "l-bfgs")
+                              solver="l-bfgs")
         model = lr.fit(data)
     finally:
         data.unpersist()
