@@ -96,6 +96,18 @@ def test_training_layout_does_not_depend_on_input_layout(spark):
     assert max(holding) < 201 and sum(1 for h in holding if h) > 1
 
 
+def test_layout_ignores_the_shuffle_setting(spark, monkeypatch):
+    from tabreg.plans import common
+    monkeypatch.setattr(common, "ROWS_PER_PARTITION", 100)
+    df, before = _model_rows(spark), spark.conf.get("spark.sql.shuffle.partitions")
+    parts = []
+    for setting in ("2", "50"):
+        spark.conf.set("spark.sql.shuffle.partitions", setting)
+        parts.append(common.training_frame(df).drop("features").rdd.glom().collect())
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts[0] == parts[1] and len(parts[0]) == -(-df.count() // 100)
+
+
 def test_seeded_forest_repeats_across_input_layouts(spark):
     from tabreg.plans.common import training_frame
     df = _model_rows(spark)
