@@ -2,11 +2,12 @@
 
 The join is exact and has three steps.
 
-1. Splitting.  Two sets as similar as asked differ in few elements, at most D.
-   Each set is dealt by hash into more than D parts, so similar sets agree on
-   a whole part.  Sets that share no part need no comparison; unlike single
-   shared n-grams, common passages do not make parts agree.
-2. Signature trees.  Sets connected by parts meet in one task.  Tree nodes hold
+1. Rare n-grams.  Two sets as similar as asked share most elements, so they
+   also share one of the rarest few of either (a prefix filter).  Only sets that
+   meet on such an element can be similar; common passages bring none together.
+   Sets with enough elements that no other set has are out after counting a
+   third of all elements.
+2. Signature trees.  Sets connected by rare elements meet in one task.  Tree nodes hold
    the OR of their sets' bitmaps and the range of their sizes; two trees are
    traversed together and node pairs that cannot reach the overlap are pruned.
    So are pairs that are connected already.
@@ -15,12 +16,9 @@ The join is exact and has three steps.
 
 from __future__ import annotations
 
-import functools
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg.llm.arrays import Sets, mix, spaced_words, spread, text_slices, whole_groups
@@ -35,6 +33,8 @@ BLOCK_DOCUMENTS = 4_096
 LEAF = 8
 FANOUT = 4
 BITMAP_WORDS = 64  # of 64 bits
+#: One in so many elements is counted to find sets that are like no other.
+COUNTED = 3
 
 _STEPS = mix(np.arange(101, 165, dtype=np.uint64)) | np.uint64(1)
 
@@ -73,74 +73,9 @@ class Likeness:
         """Least intersection of two alike sets with ``sizes`` elements together."""
         return -(-self.percent * sizes // (100 + self.percent))
 
-    def size_class(self, size: int) -> int:
-        """The class of sets with ``size`` elements.  Classes span a factor of 1.4
-        or more, so that alike sets are in one class or in neighbours."""
-        return int(np.searchsorted(_class_starts(self.percent), size, "right")) - 1
-
-    def parts(self, kind: int) -> tuple[int, int]:
-        """The most elements by which alike sets differ in a class, and the number
-        of parts: more than that, with spare ones as small sets leave some empty."""
-        return _class_parts(self.percent, kind)
-
-
-@functools.cache
-def _class_starts(percent: int) -> np.ndarray:
-    first = [1]
-    while first[-1] < 2 ** 40:
-        first.append(int(first[-1] * max(1.4, 100 / percent)) + 1)
-    return np.array(first)
-
-
-@functools.cache
-def _class_parts(percent: int, kind: int) -> tuple[int, int]:
-    first, end = _class_starts(percent)[kind:kind + 2].tolist()
-    differ = 2 * (end - 1) * (100 - percent) // (100 + percent)
-    return differ, differ + 1 + (_spare_parts(differ, first * percent / 100) if differ else 0)
-
-
-def _spare_parts(differ: int, least: float) -> int:
-    """Spare parts such that a set of ``least`` elements hardly ever has more
-    empty parts than that; if none suffices, the best number tried."""
-    best, spare = (1.0, 0), 0
-    while spare <= differ + 8:
-        mean = (differ + 1 + spare) * math.exp(-least / (differ + 1 + spare))
-        if mean > 50:
-            over = 0.0 if spare > mean + 4 * math.sqrt(mean) else 1.0
-        else:
-            term = below = math.exp(-mean)
-            for k in range(1, min(spare, 200) + 1):
-                term *= mean / k
-                below += term
-            over = 1 - below
-        best = min(best, (over, spare))
-        if over < 1e-4:
-            return spare
-        spare += 1 + spare // 8
-    return best[1]
-
-
-def part_keys(elements: np.ndarray, alike: Likeness) -> np.ndarray:
-    """Keys of the parts of one set; alike sets that differ share one at least.
-
-    Sets meet in the size class of the larger one.  Alike sets agree on more
-    parts than there are spare ones, so on a part with elements unless both have
-    very many empty parts; such sets give keys for their empty parts too.
-    """
-    size, keys = len(elements), []
-    for kind in range(alike.size_class(size), alike.size_class(size * 100 // alike.percent) + 1):
-        differ, parts = alike.parts(kind)
-        part = (elements >> np.uint64(20)) % np.uint64(parts)
-        order = np.argsort(part, kind="stable")
-        part = part[order]
-        at = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        total, present = np.add.reduceat(mix(elements[order]), at), part[at]
-        if len(present) <= differ:
-            absent = np.setdiff1d(np.arange(parts, dtype=np.uint64), present)
-            present = np.concatenate((present, absent))
-            total = np.concatenate((total, np.zeros(len(absent), np.uint64)))
-        keys.append(mix(total + mix(present + np.uint64(kind << 40))))
-    return np.concatenate(keys)
+    def shared(self, size: Column) -> Column:
+        """How many of a set's ``size`` elements any set alike to it has too."""
+        return F.ceil(size * self.percent / 100)
 
 
 class SignatureTree:
@@ -239,31 +174,32 @@ def similar_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             keys = batch.column(0)
             for i, j, elements, at in shingle_sets(batch.column(1), words):
-                sets = [elements[a:b] for a, b in zip(at, at[1:])]
-                marks = [np.array([np.add.reduce(mix(s)), np.bitwise_xor.reduce(mix(~s))])
-                         if len(s) else np.zeros(2, np.uint64) for s in sets]
-                parts = [part_keys(s, alike) if len(s) else s for s in sets]
-                size = np.fromiter(map(len, parts), np.int64, len(parts))
-                yield pa.RecordBatch.from_arrays([
-                    keys.slice(i, j - i), pa.array(np.diff(at), pa.int64()),
-                    *(pa.array(np.array([m[k] for m in marks], np.uint64).view(np.int64))
-                      for k in range(2)),
-                    pa.ListArray.from_arrays(
-                        np.concatenate(([0], np.cumsum(size))).astype(np.int32),
-                        np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))],
-                    ["doc_id", "n_shingles", "sum", "xor", "parts"])
+                counted = elements % np.uint64(COUNTED) == 0
+                yield pa.RecordBatch.from_arrays(
+                    [keys.slice(i, j - i), pa.array(np.diff(at), pa.int64()),
+                     *_marks(elements, at), _lists(elements[counted], _running(counted)[at])],
+                    ["doc_id", "n_shingles", "mark", "check", "counted"])
 
     small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     described = staged(docs.mapInArrow(
-        describe, "doc_id long, n_shingles long, sum long, xor long, parts array<long>"), "sets")
+        describe, "doc_id long, n_shingles long, mark long, check long, counted array<long>"), "sets")
     full = described.where("n_shingles > 0")
     # Documents with equal sets are one class; its smallest doc_id stands for it.
-    equal = ["n_shingles", "sum", "xor"]
+    equal = ["n_shingles", "mark", "check"]
     first = full.groupBy(*equal).agg(F.min("doc_id").alias("peer"))
-    copies = staged(full.select("doc_id", *equal).join(first, equal)
-                    .where("doc_id <> peer").select("doc_id", "peer"), "copies")
-    found = copies.unionByName(_compared(docs, full, copies, words, alike))
+    copies = (full.select("doc_id", *equal).join(first, equal)
+              .where("doc_id <> peer").select("doc_id", "peer"))
+    # Elements of one class only, and how many each class has of them.
+    own = (full.select(F.explode("counted").alias("element"), "mark").groupBy("element")
+           .agg(F.min("mark").alias("mark"), F.max("mark").alias("last")).where("mark = last")
+           .groupBy("mark").agg(F.count("*").alias("own")))
+    size = F.col("n_shingles")
+    open_sets = (first.join(own, "mark", "left")
+                 .where(F.coalesce("own", F.lit(0)) <= size - alike.shared(size))
+                 .select(F.col("peer").alias("doc_id")).distinct())
+    texts = staged(docs.join(open_sets, "doc_id"), "texts")
+    found = copies.unionByName(_compared(texts, _meeting(texts, words, alike), words, alike))
     reached = components(found)
     return (described.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
             .join(reached, F.col("doc_id") == reached["id"], "left")
@@ -271,31 +207,51 @@ def similar_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _compared(docs: DataFrame, parts: DataFrame, copies: DataFrame, words: int,
-              alike: Likeness) -> DataFrame:
-    """Links (doc_id, peer) between documents whose sets share a part; of equal
-    sets only the first takes part."""
-
-    def shared(batches):
-        for rows, bounds in whole_groups(batches, 1):
-            names, size = np.asarray(rows.column(1)), np.diff(bounds)
-            peer = np.repeat(names[bounds[:-1]], size)
-            differs = names != peer
-            if differs.any():
-                pairs = np.unique(np.stack((names[differs], peer[differs])), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])],
-                                                 ["doc_id", "peer"])
-
-    meeting = (parts.select(F.explode("parts").alias("part"), "doc_id").repartition("part")
-               .sortWithinPartitions("part", "doc_id")
-               .mapInArrow(shared, "doc_id long, peer long").distinct())
-    reached = components(meeting)
-    groups = reached.unionByName(
-        reached.select(F.col("component").alias("id"), "component").distinct())
-    groups = groups.join(copies, groups["id"] == copies["doc_id"], "left_anti")
-    several = groups.groupBy("component").count().where("count > 1").select("component")
-    groups = staged(groups.join(several, "component", "left_semi"), "groups")
+def _running(values: np.ndarray) -> np.ndarray:
+    """Sums of the first 0, 1, .. values."""
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)))
+
+
+def _marks(elements: np.ndarray, at: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Two hashes of each set; equal sets have equal ones."""
+    sums = (_running(mix(x))[at] for x in (elements, ~elements))
+    return tuple(pa.array((s[1:] - s[:-1]).view(np.int64)) for s in sums)
+
 
+def _lists(elements: np.ndarray, at: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(at.astype(np.int32), elements.view(np.int64))
+
+
+def _meeting(texts: DataFrame, words: int, alike: Likeness) -> DataFrame:
+    """Links (doc_id, peer) that connect all ``texts`` sharing a rare element."""
+
+    def take(batches):
+        for batch in batches:
+            for i, j, elements, at in shingle_sets(batch.column(1), words):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(i, j - i), pa.array(np.diff(at), pa.int64()),
+                     _marks(elements, at)[0], _lists(elements, at)],
+                    ["doc_id", "size", "mark", "elements"])
+
+    rows = (texts.mapInArrow(take, "doc_id long, size long, mark long, elements array<long>")
+            .select("doc_id", "size", "mark", F.explode("elements").alias("element")))
+    common = rows.groupBy("element").agg(F.count("*").alias("sets")).where("sets > 1")
+    # Counted from the commonest element; those no other set has would come last.
+    place = F.row_number().over(Window.partitionBy("doc_id", "mark")
+                                .orderBy(F.desc("sets"), "element"))
+    rare = staged(rows.join(common, "element").withColumn("place", place)
+                  .where(F.col("place") >= alike.shared(F.col("size")))
+                  .select("element", "doc_id"), "rare")
+    least = rare.groupBy("element").agg(F.min("doc_id").alias("peer"))
+    return rare.join(least, "element").where("doc_id <> peer").select("doc_id", "peer").distinct()
+
+
+def _compared(docs: DataFrame, meeting: DataFrame, words: int, alike: Likeness) -> DataFrame:
+    """Links (doc_id, peer) between alike documents among those that ``meeting``
+    connects."""
+    reached = components(meeting)
+    groups = staged(reached.unionByName(
+        reached.select(F.col("component").alias("id"), "component").distinct()), "groups")
     texts = groups.join(docs, groups["id"] == docs["doc_id"]).select("component", "id", "text")
     size = texts.groupBy("component").agg(F.greatest(
         F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tabreg.llm import similar_texts
-from tabreg.llm.similar_texts import Likeness, connect, part_keys, text_classes
+from tabreg.llm.similar_texts import Likeness, connect, similar_classes, text_classes
 from tabreg.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, id string, component int, size string"
@@ -66,17 +66,26 @@ def test_classes(spark, folder, monkeypatch):
     assert got == {k: (len(s), least[k]) for k, s in sets.items()}
 
 
-@pytest.mark.parametrize("percent", [60, 80, 85, 95])
-def test_alike_sets_share_a_part(percent):
-    alike, dice = Likeness(percent), np.random.default_rng(percent)
-    for _ in range(1500):
-        size = int(dice.integers(1, 60))
-        pool = dice.integers(0, 2 ** 64, 2 * size, dtype=np.uint64)
-        a = np.unique(pool[:size])
-        b = np.unique(np.concatenate((a[dice.random(size) > 0.1], pool[size:size + int(dice.integers(0, 5))])))
-        common = len(np.intersect1d(a, b))
-        if len(b) and common * 100 >= percent * (len(a) + len(b) - common):
-            assert len(np.intersect1d(part_keys(a, alike), part_keys(b, alike)))
+@pytest.mark.parametrize("percent", [60, 80, 95])
+def test_other_similarities(spark, percent):
+    """Every link counts, also between sets that only just reach the similarity."""
+    dice = random.Random(percent)
+    texts = []
+    for _ in range(40):
+        base = [f"w{dice.randrange(60)}" for _ in range(dice.randint(1, 40))]
+        for _ in range(5):
+            copy = [w for w in base if dice.random() > (100 - percent) / 400]
+            texts.append(" ".join(copy + [f"w{dice.randrange(60)}"] * dice.randint(0, 2)))
+    sets = [shingles(t) for t in texts]
+    least = list(range(len(sets)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if a and b and 100 * len(a & b) >= percent * len(a | b)]
+    for _ in range(20):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_classes(docs, 4, percent).collect()}
+    assert links and got == dict(enumerate(least))
 
 
 def test_tree_finds_all_links():
