@@ -6,7 +6,7 @@ The join is exact and has three steps.
    also share one of the rarest few of either (a prefix filter).  Only sets that
    meet on such an element can be similar; common passages bring none together.
    Sets with enough elements that no other set has are out after counting a
-   third of all elements.
+   fixed share of all elements.
 2. Signature trees.  Sets connected by rare elements meet in one task.  Tree nodes hold
    the OR of their sets' bitmaps and the range of their sizes; two trees are
    traversed together and node pairs that cannot reach the overlap are pruned.
@@ -33,8 +33,6 @@ BLOCK_DOCUMENTS = 4_096
 LEAF = 8
 FANOUT = 4
 BITMAP_WORDS = 64  # of 64 bits
-#: One in so many elements is counted to find sets that are like no other.
-COUNTED = 3
 
 _STEPS = mix(np.arange(101, 165, dtype=np.uint64)) | np.uint64(1)
 
@@ -73,6 +71,12 @@ class Likeness:
         """Least intersection of two alike sets with ``sizes`` elements together."""
         return -(-self.percent * sizes // (100 + self.percent))
 
+    @property
+    def counted(self) -> int:
+        """One in so many elements is counted to find sets that are like no other:
+        well over the share in which alike sets may differ."""
+        return max(1, 60 // (100 - self.percent)) if self.percent < 100 else 60
+
     def shared(self, size: Column) -> Column:
         """How many of a set's ``size`` elements any set alike to it has too."""
         return F.ceil(size * self.percent / 100)
@@ -174,7 +178,7 @@ def similar_classes(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             keys = batch.column(0)
             for i, j, elements, at in shingle_sets(batch.column(1), words):
-                counted = elements % np.uint64(COUNTED) == 0
+                counted = elements % np.uint64(alike.counted) == 0
                 yield pa.RecordBatch.from_arrays(
                     [keys.slice(i, j - i), pa.array(np.diff(at), pa.int64()),
                      *_marks(elements, at), _lists(elements[counted], _running(counted)[at])],
@@ -230,15 +234,14 @@ def _meeting(texts: DataFrame, words: int, alike: Likeness) -> DataFrame:
             for i, j, elements, at in shingle_sets(batch.column(1), words):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(i, j - i), pa.array(np.diff(at), pa.int64()),
-                     _marks(elements, at)[0], _lists(elements, at)],
-                    ["doc_id", "size", "mark", "elements"])
+                     _lists(elements, at)], ["doc_id", "size", "elements"])
 
-    rows = (texts.mapInArrow(take, "doc_id long, size long, mark long, elements array<long>")
-            .select("doc_id", "size", "mark", F.explode("elements").alias("element")))
+    rows = (texts.mapInArrow(take, "doc_id long, size long, elements array<long>")
+            .select("doc_id", "size", F.explode("elements").alias("element")))
     common = rows.groupBy("element").agg(F.count("*").alias("sets")).where("sets > 1")
     # Counted from the commonest element; those no other set has would come last.
-    place = F.row_number().over(Window.partitionBy("doc_id", "mark")
-                                .orderBy(F.desc("sets"), "element"))
+    # Where rows share a doc_id, their places only rise, and more elements stay.
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("sets"), "element"))
     rare = staged(rows.join(common, "element").withColumn("place", place)
                   .where(F.col("place") >= alike.shared(F.col("size")))
                   .select("element", "doc_id"), "rare")
