@@ -13,19 +13,19 @@ for every byte:
    each distinct run is cut into blocks of a few strings.  What all strings of a
    block have in common must occur elsewhere, or none of them is repeated.
 4. Only where such blocks differ as a whole are single strings compared.
+
+Copies of a whole text are counted, not compared: all of it is repeated.  The
+steps above need one copy of each text, and what they find holds for all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import WindowSpec
 
 from tabreg.llm.arrays import mix, prefix_hashes, range_hashes, spread, text_slices
 from tabreg.llm.staging import free_name, small_batches
@@ -101,23 +101,34 @@ def _run_rows(doc, mark, first, last, anchor, shared, whole) -> pa.RecordBatch:
         ["doc", "mark", "first", "last", "anchor", "shared", "whole"])
 
 
-def _judged(runs: DataFrame, elsewhere: Callable[[WindowSpec], Column]) -> DataFrame:
+def _one_copy(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with one row for each pair of values in its first two columns."""
+    keys = np.column_stack([np.asarray(batch.column(k), np.int64) for k in range(2)])
+    rows = np.unique(keys, axis=0, return_index=True)[1]
+    return batch if len(rows) == batch.num_rows else batch.take(pa.array(np.sort(rows)))
+
+
+def _judged(runs: DataFrame) -> DataFrame:
     """Per text the runs that are repeated as a whole, and those to look into: one
-    copy of each where runs share a part but differ.  ``elsewhere`` tells over the
-    window of equal runs whether there are several."""
+    copy of each where runs share a part but differ.
+
+    A run may come several times if its text has copies, which does no harm: it
+    is repeated then, and is listed once.
+    """
     equal, alike = Window.partitionBy("shared", "whole"), Window.partitionBy("shared")
-    return (runs.withColumn("nth", F.row_number().over(equal.orderBy("doc", "mark", "first")))
-            .withColumn("repeated", elsewhere(equal))
+    return (runs.withColumn("nth", F.rank().over(equal.orderBy("doc", "mark", "first")))
+            .withColumn("repeated", F.count("*").over(equal) > 1)
             .withColumn("mixed", F.min("whole").over(alike) != F.max("whole").over(alike))
             .where("repeated OR mixed AND nth = 1")
-            .groupBy("doc", "mark").agg(F.collect_list(F.struct(
+            .groupBy("doc", "mark").agg(F.collect_set(F.struct(
                 "first", "last", "anchor", "repeated",
                 (F.col("mixed") & (F.col("nth") == 1)).alias("open"))).alias("runs")))
 
 
 def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) -> DataFrame:
     """Starts of repeated strings per text: (doc, mark, starts), with ``starts``
-    an array of (first, last) ranges.
+    an array of (first, last) ranges, as long for a text with many copies as for
+    one with few.
 
     ``docs`` holds (doc, mark, text); rows equal in doc and mark have equal
     texts.  ``rows`` holds the same with each whole row as a struct; reading it
@@ -125,7 +136,7 @@ def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) ->
     """
 
     def find(batches):
-        for batch in batches:
+        for batch in map(_one_copy, batches):
             doc, mark = np.asarray(batch.column(0)), np.asarray(batch.column(1))
             for i, _, data, offsets in text_slices(batch.column(2)):
                 row, *run = anchor_runs(data, offsets, length)
@@ -133,7 +144,7 @@ def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) ->
 
     def blocks_of(size: int):
         def cut(batches):
-            for batch in batches:
+            for batch in map(_one_copy, batches):
                 doc, mark = np.asarray(batch.column(0)), np.asarray(batch.column(1))
                 runs, texts = batch.column(3), pa.compute.struct_field(batch.column(2), text)
                 ends = np.concatenate(([0], np.cumsum(np.asarray(runs.value_lengths()))))
@@ -147,20 +158,22 @@ def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) ->
                     yield _run_rows(doc[at], mark[at], one, two, anchor[row], shared, whole)
         return cut
 
-    # Repeated rows are places of their own.  Later they give the same places
-    # again, which must not count twice.
-    place = F.struct("doc", "mark", "first")
-    levels = [_judged(docs.mapInArrow(find, RUN), lambda equal: F.count("*").over(equal) > 1)]
+    levels = [_judged(docs.mapInArrow(find, RUN))]
     for size in (BLOCK_STRINGS, 1):
         still = (levels[-1].select("doc", "mark", F.filter("runs", lambda r: r["open"]).alias("runs"))
                  .where(F.size("runs") > 0))
         levels.append(_judged(rows.join(still, ["doc", "mark"]).select("doc", "mark", "row", "runs")
-                              .mapInArrow(blocks_of(size), RUN),
-                              lambda equal: F.min(place).over(equal) != F.max(place).over(equal)))
-    found = [level.select("doc", "mark", F.filter("runs", lambda r: r["repeated"]).alias("runs"))
-             for level in levels]
-    return (found[0].unionByName(found[1]).unionByName(found[2]).groupBy("doc", "mark")
-            .agg(F.flatten(F.collect_list("runs")).alias("starts")))
+                              .mapInArrow(blocks_of(size), RUN)))
+    # Repeated rows are places of their own, so all strings of their text are repeated.
+    found = (docs.groupBy("doc", "mark").agg(F.count("*").alias("copies"), F.max(F.octet_length("text")).alias("size"))
+             .where((F.col("copies") > 1) & (F.col("size") >= length))
+             .select("doc", "mark", F.array(F.struct(
+                 F.lit(0).alias("first"), (F.col("size") - length).alias("last"))).alias("runs")))
+    for level in levels:
+        found = found.unionByName(level.select("doc", "mark", F.transform(
+            F.filter("runs", lambda r: r["repeated"]),
+            lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last"))).alias("runs")))
+    return found.groupBy("doc", "mark").agg(F.flatten(F.collect_list("runs")).alias("starts"))
 
 
 def without_repeats(docs: DataFrame, length: int = 200, text: str = "text",

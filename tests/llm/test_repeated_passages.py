@@ -7,8 +7,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tabreg.llm.repeated_passages import passage_report, without_repeats
+from tabreg.llm.repeated_passages import passage_report, repeated_starts, without_repeats
 from tabreg.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, cut int, doc string, runs string"
@@ -62,3 +63,14 @@ def test_other_columns_stay(spark):
     got = without_repeats(docs)
     assert got.columns == ["doc_id", "text", "doc", "runs", "cut"]
     assert got.count() == docs.count()
+
+
+def test_many_copies_share_one_short_list(spark):
+    dice = random.Random(3)
+    shared, *rest = ("".join(dice.choices("abcdefgh ", k=k)) for k in (700, 1300, 900))
+    texts = [(shared + rest[0],)] * 300 + [(rest[1] + shared,)]
+    docs = (spark.createDataFrame(texts, "text string").repartition(6)
+            .select(F.xxhash64("text").alias("doc"), F.hash("text").alias("mark"), "text"))
+    rows = docs.select(F.struct("text").alias("row"), "doc", "mark")
+    sizes = [len(r.starts) for r in repeated_starts(docs, rows, 200, "text").collect()]
+    assert len(sizes) == 2 and max(sizes) < 100
