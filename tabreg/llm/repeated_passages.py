@@ -90,15 +90,30 @@ def string_blocks(data, begin, first, last, anchor, length: int, size: int) -> t
     return row, one, two, shared, mix(whole ^ mix((end - one).astype(np.uint64)))
 
 
-RUN = "doc long, mark int, first int, last int, anchor int, shared long, whole long"
+def meeting_keys(doc, first, shared, whole) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of different texts meet, and which are already seen to be repeated.
+
+    Runs meet by ``shared``.  Of those equal here one goes there for all, and the
+    others get keys of their own, so that a passage found all over the corpus does
+    not send every place to one task.
+    """
+    _, one, of, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    seen = count[of] > 1
+    apart = seen.copy()
+    apart[one] = False
+    return np.where(apart, mix(mix(doc.view(np.uint64)) + first.astype(np.uint64)), shared), seen
+
+
+RUN = "doc long, mark int, first int, last int, anchor int, seen boolean, shared long, whole long"
 
 
 def _run_rows(doc, mark, first, last, anchor, shared, whole) -> pa.RecordBatch:
+    shared, seen = meeting_keys(doc, first, shared, whole)
     return pa.RecordBatch.from_arrays(
         [pa.array(doc, pa.int64()), pa.array(mark, pa.int32()),
-         *(pa.array(x, pa.int32()) for x in (first, last, anchor)),
+         *(pa.array(x, pa.int32()) for x in (first, last, anchor)), pa.array(seen),
          *(pa.array(x.view(np.int64)) for x in (shared, whole))],
-        ["doc", "mark", "first", "last", "anchor", "shared", "whole"])
+        ["doc", "mark", "first", "last", "anchor", "seen", "shared", "whole"])
 
 
 def _one_copy(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -117,7 +132,7 @@ def _judged(runs: DataFrame) -> DataFrame:
     """
     equal, alike = Window.partitionBy("shared", "whole"), Window.partitionBy("shared")
     return (runs.withColumn("nth", F.rank().over(equal.orderBy("doc", "mark", "first")))
-            .withColumn("repeated", F.count("*").over(equal) > 1)
+            .withColumn("repeated", F.col("seen") | (F.count("*").over(equal) > 1))
             .withColumn("mixed", F.min("whole").over(alike) != F.max("whole").over(alike))
             .where("repeated OR mixed AND nth = 1")
             .groupBy("doc", "mark").agg(F.collect_set(F.struct(

@@ -6,10 +6,12 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabreg.llm.repeated_passages import passage_report, repeated_starts, without_repeats
+from tabreg.llm.repeated_passages import (meeting_keys, passage_report, repeated_starts,
+                                             without_repeats)
 from tabreg.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, cut int, doc string, runs string"
@@ -74,3 +76,13 @@ def test_many_copies_share_one_short_list(spark):
     rows = docs.select(F.struct("text").alias("row"), "doc", "mark")
     sizes = [len(r.starts) for r in repeated_starts(docs, rows, 200, "text").collect()]
     assert len(sizes) == 2 and max(sizes) < 100
+
+
+def test_a_common_passage_does_not_meet_in_one_place():
+    doc, first = np.repeat(np.arange(-500, 500), 2), np.tile([0, 90], 1000)
+    shared = np.full(2000, 7, np.uint64)
+    whole = np.where(np.arange(2000) < 1990, 5, np.arange(2000)).astype(np.uint64)
+    keys, seen = meeting_keys(doc, first, shared, whole)
+    assert seen.tolist() == [True] * 1990 + [False] * 10
+    assert Counter(keys.tolist()).most_common(2)[0] == (7, 11)
+    assert len(set(keys.tolist())) == 1990
