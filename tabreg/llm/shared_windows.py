@@ -4,18 +4,19 @@ A word goes when a window of consecutive words that covers it also starts in a
 document with a smaller number.
 
 1. Seeds: each window has an anchor, the short phrase in it that hashes lowest.
-   Neighbouring windows mostly share theirs, so there is one seed per four or
-   five words, and equal windows have equal anchors.  Documents are joined on
-   these; seeds that one document alone holds are done.
+   Neighbouring windows mostly share theirs, so there is one seed per five words,
+   and equal windows have equal anchors.  Documents meet by these.
 2. Extend: a match reaches to both sides of its seed as far as windows hold the
    anchor.  One hash tells whether two documents agree over the whole reach.
    Where they don't, it is extended word by word, one window at a time.
 3. Matches that touch or overlap merge into maximal repeats, whatever their
    length, and all of these are at least one window long.
 
-Minima per seed are combined before the shuffle, and of equal seeds that meet
-in one slice of texts only the earliest looks for others, so a passage found in
-very many documents costs no more than others.
+Very common phrases, known from a sample of documents, are anchors only where a
+window has no others.  So a common line in ever new surroundings does not bring
+the whole corpus together in one place, and where all of a common passage is
+equal, one document of each slice of texts looks for others on behalf of all.
+Results don't depend on the sample.
 """
 
 from __future__ import annotations
@@ -23,16 +24,20 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabreg.llm.arrays import mix, prefix_hashes, range_hashes, spread, text_slices
+from tabreg.llm.samples import bounded_sample
 from tabreg.llm.staging import small_batches
 from tabreg.sources.tables import read_table
 
 #: Words of an anchor.
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 4
+#: Documents read to find common phrases, and how many of them hold one.
+SAMPLE_DOCUMENTS = 20_000
+COMMON = 20
 WINDOW_WORDS = 13
 #: Number of documents without one: they come after all others.
 LAST = (1 << 63) - 1
@@ -69,17 +74,19 @@ class SpacedTexts:
         return range_hashes(self._prefix, self.start[first], self.end[first + words - 1])
 
 
-def seeds(texts: SpacedTexts, window: int) -> tuple[np.ndarray, ...]:
+def seeds(texts: SpacedTexts, window: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of windows with one anchor: (text, first window, last window, hash of
-    the anchor, hash of the whole run), windows named by their first word."""
+    the anchor, hash of the whole run), windows named by their first word.
+    Phrases whose hashes are in ``common`` come last as anchors."""
     short = min(ANCHOR_WORDS, window)
     count = len(texts.start)
     if count < window:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     place = np.arange(count - short + 1)
     phrases = texts.hashes(place, short)
+    rank = phrases >> np.uint64(1) | np.isin(phrases, common).astype(np.uint64) << np.uint64(63)
     # The place breaks ties, so the choice depends on nothing outside the window.
-    lowest = phrases & np.uint64(0xFFFFFFFF00000000) | place.astype(np.uint64)
+    lowest = rank & np.uint64(0xFFFFFFFF00000000) | place.astype(np.uint64)
     wide, reach = 1, window - short + 1
     while wide < reach:
         more = min(wide, reach - wide)
@@ -120,26 +127,36 @@ def _seed_rows(doc, mark, first, last, seed, whole) -> pa.RecordBatch:
 
 
 def _matched(places: DataFrame) -> DataFrame:
-    """The rows of :data:`SEED` whose seed an earlier document shares: ``repeated``
-    if it agrees over the whole run, else ``open``.  The earliest document's run
-    is open too where others differ, for them to be compared with."""
-    leads = (places.where("NOT seen").groupBy(F.col("seed").alias("shared"))
-             .agg(F.min(F.struct("doc", "whole")).alias("lead"), F.max("doc").alias("latest"),
-                  (F.min("whole") != F.max("whole")).alias("mixed"))
-             .where("lead.doc < latest"))
-    same = F.col("whole") == F.col("lead.whole")
-    return (places.join(leads, F.col("seed") == F.col("shared"), "left")
-            .where("seen OR lead IS NOT NULL")
-            .select("doc", "mark", "first", "last",
-                    (F.col("seen") | same & (F.col("lead.doc") < F.col("doc"))).alias("repeated"),
-                    (~F.col("seen") & F.col("mixed") & (~same | (F.col("lead.doc") == F.col("doc")))
-                     ).alias("open"))
-            .where("repeated OR open"))
-
-
-def _per_text(places: DataFrame, which: str) -> DataFrame:
-    return (places.where(which).groupBy("doc", "mark")
-            .agg(F.collect_set(F.struct("first", "last")).alias("places")))
+    """Per text the runs of ``places`` (rows of :data:`SEED`) that an earlier document
+    holds, marked as repeated, and those to extend word by word: the earliest
+    of equal runs, where documents share a seed but differ around it."""
+    alike, equal = Window.partitionBy("seed"), Window.partitionBy("seed", "whole")
+    return (places
+            .withColumn("mixed", (F.min("whole").over(alike) != F.max("whole").over(alike))
+                        & (F.min("doc").over(alike) != F.max("doc").over(alike)))
+            .withColumn("repeated", F.col("seen") | (F.col("doc") > F.min("doc").over(equal)))
+            .where("repeated OR mixed")
+            .groupBy("doc", "mark").agg(F.collect_set(F.struct("first", "last", "repeated")).alias("places")))
+
+
+def common_phrases(texts: DataFrame, text: str, words: int) -> np.ndarray:
+    """Hashes of the phrases of ``words`` words that at least :data:`COMMON` of a
+    sample of :data:`SAMPLE_DOCUMENTS` texts hold."""
+
+    def phrases(batches):
+        for batch in batches:
+            for i, j, data, offsets in text_slices(batch.column(0)):
+                slice_ = SpacedTexts(data, offsets)
+                place = np.arange(max(len(slice_.start) - words + 1, 0))
+                row = np.searchsorted(slice_.firsts, place, "right") - 1
+                inside = place + words <= slice_.firsts[row + 1]
+                pairs = np.unique(np.stack((slice_.hashes(place[inside], words), row[inside].astype(np.uint64))), axis=1)
+                phrase, count = np.unique(pairs[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(count)], ["phrase", "held"])
+
+    counts = bounded_sample(texts.select(text), SAMPLE_DOCUMENTS).mapInArrow(phrases, "phrase long, held long")
+    found = counts.groupBy("phrase").agg(F.sum("held").alias("held")).where(F.col("held") >= COMMON)
+    return found.select("phrase").toArrow()["phrase"].to_numpy().astype(np.int64).view(np.uint64)
 
 
 def _ranges(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,8 +174,8 @@ def repeated_windows(rows: DataFrame, text: str, window: int) -> DataFrame:
     def find(batches):
         for batch in batches:
             doc, mark = np.asarray(batch.column(1)), np.asarray(batch.column(2))
-            for i, _, data, offsets in text_slices(pa.compute.struct_field(batch.column(0), text)):
-                of, first, last, seed, whole = seeds(SpacedTexts(data, offsets), window)
+            for i, _, data, offsets in text_slices(batch.column(0)):
+                of, first, last, seed, whole = seeds(SpacedTexts(data, offsets), window, common.value)
                 yield _seed_rows(doc[i + of], mark[i + of], first, last, seed, whole)
 
     def extend(batches):
@@ -174,11 +191,15 @@ def repeated_windows(rows: DataFrame, text: str, window: int) -> DataFrame:
                 whole = texts.hashes(texts.firsts[of] + place, window)
                 yield _seed_rows(doc[i + of], mark[i + of], place, place, whole, whole)
 
-    narrow = rows.select(F.struct(F.col("row").getField(text).alias(text)).alias("row"), "doc", "mark")
-    runs = _matched(narrow.mapInArrow(find, SEED))
-    single = _matched(rows.join(_per_text(runs, "open"), ["doc", "mark"])
+    texts = rows.select(F.col("row").getField(text).alias(text), "doc", "mark")
+    common = rows.sparkSession.sparkContext.broadcast(common_phrases(texts, text, min(ANCHOR_WORDS, window)))
+    runs = _matched(texts.mapInArrow(find, SEED))
+    differing = (runs.withColumn("places", F.filter("places", lambda p: ~p["repeated"]))
+                 .where(F.size("places") > 0))
+    single = _matched(rows.join(differing, ["doc", "mark"])
                       .select("row", "doc", "mark", "places").mapInArrow(extend, SEED))
-    return _per_text(runs.unionByName(single), "repeated")
+    return (runs.unionByName(single).groupBy("doc", "mark")
+            .agg(F.flatten(F.collect_list(F.filter("places", lambda p: p["repeated"]))).alias("places")))
 
 
 def without_shared_windows(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "text",

@@ -79,10 +79,11 @@ def test_other_columns_stay(spark, window):
 def test_seeds_depend_on_their_windows_only():
     dice = random.Random(2)
     words = " ".join(dice.choices("abcdefgh", k=60))
+    common = SpacedTexts(np.frombuffer(words.encode(), np.uint8), np.array([0, len(words)])).hashes(np.arange(20), 4)
     found = []
     for before in ("", "other words ahead of it ", "a b " * 20):
         text = np.frombuffer((before + words).encode(), np.uint8)
-        _, first, last, seed, _ = seeds(SpacedTexts(text, np.array([0, len(text)])), 13)
+        _, first, last, seed, _ = seeds(SpacedTexts(text, np.array([0, len(text)])), 13, common)
         ahead = len(before.split())
         found.append({i - ahead: s for a, b, s in zip(first, last, seed) for i in range(a, b + 1) if i >= ahead})
     assert found[0] == found[1] == found[2] and len(found[0]) == 48
