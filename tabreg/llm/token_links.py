@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,11 @@ PIECE_MODEL = "piece_bpe_32k.model"
 #: 16 documents it is about (10 bits), and these documents' bits (16).
 BLOCK_DOCUMENTS = 16 << 10
 
+#: Neither tokenizer has tokens across a single space between two words.
+WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
+#: Characters of distinct words kept per worker, each word counting 50 more.
+STORE_SIZE = 20_000_000
+
 INDEX = ("block long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, "
          "groups_sha256 string, pair long, held int, planes array<int>")
 RESULT = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, "
@@ -62,7 +69,13 @@ class Vocabulary:
 
 
 class TwoTokenizers:
-    """A byte-level tokenizer (A) and a sentencepiece model (B)."""
+    """A byte-level tokenizer (A) and a sentencepiece model (B), and how they cut
+    the words seen so far.
+
+    Texts are cut at single spaces first, where both start new tokens, and each
+    distinct word is encoded once.  Where a tokenizer's file doesn't say that it
+    starts new tokens there, texts are encoded whole.
+    """
 
     def __init__(self, spec: str, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -78,36 +91,48 @@ class TwoTokenizers:
         self.b_words = Vocabulary(
             [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
              for i, p in enumerate(pieces)], (",", ";", ""))
+        parts = json.loads(spec)
+        splits = parts.get("pre_tokenizer") or {}
+        self.by_word = (parts.get("normalizer") is None and splits.get("type") == "ByteLevel"
+                        and splits.get("use_regex", True) and not any("▁" in p.lstrip("▁") for p in pieces))
+        self._reset()
+
+    def _reset(self) -> None:
+        self.size, self.known, self.shown = 0, {}, []
+        self.numbers = np.zeros((5, 0), np.int64)
+        self.first = np.zeros(1, np.int64)
+        self.pair, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, ...]:
         """Ids of A and B, and how many each text has; none where the tokens'
         bytes are not the text after a space."""
         a = [e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
         b = self.b.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
-            whole = f" {text}".encode()
-            if not text or any(b"".join([words.tokens[k] for k in ids]) != whole for words, ids in (
-                    (self.a_words, a[i]), (self.b_words, b[i]))):
-                a[i], b[i] = [], []
+        for words, ids in ((self.a_words, a), (self.b_words, b)):
+            made = [b"".join([words.tokens[k] for k in i]) for i in ids]
+            for i, text in enumerate(texts):
+                if made[i] != b" " + text.encode():
+                    a[i], b[i] = [], []
         counts = [np.fromiter(map(len, x), np.int64, len(texts)) for x in (a, b)]
         flat = [np.fromiter((i for ids in x for i in ids), np.int64, n.sum()) for x, n in zip((a, b), counts)]
         return (*flat, *counts)
 
-    def link(self, texts: list[str]) -> tuple[list[np.ndarray], tuple[np.ndarray, ...]]:
-        """Per text n_a, n_b, n_groups, n_links and digest of its groups; and
-        (text, pair, times linked) for all links, a pair being a * size of B + b."""
-        a, b, n_a, n_b = self.encode(texts)
+    def _learn(self, words: list[str]) -> None:
+        """Adds ``words`` to the store: n_a, n_b, n_groups, n_links and whether a
+        word can't be cut; its groups as text; its pairs, a * size of B + b, and
+        how often it links them."""
+        a, b, n_a, n_b = self.encode(words)
         ends_a, ends_b = np.cumsum(self.a_words.length[a]), np.cumsum(self.b_words.length[b])
         groups = np.intersect1d(ends_a, ends_b, assume_unique=True)
         of_a, of_b = np.searchsorted(groups, ends_a), np.searchsorted(groups, ends_b)
         in_a, in_b = (np.bincount(x, minlength=len(groups)) for x in (of_a, of_b))
-        # A group belongs to the text of its first A token.
-        before_a = np.cumsum(in_a) - in_a
-        text = np.repeat(np.arange(len(texts)), n_a)[before_a]
-        n_groups = np.bincount(text, minlength=len(texts))
-        n_links = np.zeros(len(texts), np.int64)
-        np.add.at(n_links, text, in_a * in_b)
-        digests = self._digests(a, b, of_a, of_b, in_a, in_b, n_a + n_b, n_groups)
+        # A group belongs to the word of its first A token.
+        word = np.repeat(np.arange(len(words)), n_a)[np.cumsum(in_a) - in_a]
+        n_groups = np.bincount(word, minlength=len(words))
+        n_links = np.zeros(len(words), np.int64)
+        np.add.at(n_links, word, in_a * in_b)
+        self.shown += self._groups(a, b, of_a, of_b, in_a, in_b, n_a + n_b, n_groups)
+        self.numbers = np.concatenate((self.numbers, [n_a, n_b, n_groups, n_links, n_a == 0]), axis=1)
         # Tokens repeated within a group are counted before they are paired.
         keys_a, times_a = np.unique(of_a * len(self.a_words.tokens) + a, return_counts=True)
         keys_b, times_b = np.unique(of_b * len(self.b_words.tokens) + b, return_counts=True)
@@ -117,11 +142,40 @@ class TwoTokenizers:
         partners = in_b[group]
         one = np.repeat(np.arange(len(a)), partners)
         two = (np.cumsum(in_b) - in_b)[group[one]] + spread(partners)
-        return ([n_a, n_b, n_groups, n_links, digests],
-                (text[group[one]], a[one] * len(self.b_words.tokens) + b[two], times_a[one] * times_b[two]))
+        self.pair = np.concatenate((self.pair, a[one] * len(self.b_words.tokens) + b[two]))
+        self.times = np.concatenate((self.times, times_a[one] * times_b[two]))
+        count = np.bincount(word[group[one]], minlength=len(words))
+        self.first = np.concatenate((self.first, self.first[-1] + np.cumsum(count)))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.size += sum(map(len, words)) + 50 * len(words)
 
-    def _digests(self, a, b, of_a, of_b, in_a, in_b, tokens, n_groups) -> np.ndarray:
-        """Digests of the groups as text: ids joined by commas, A's before a bar,
+    def link(self, texts: list[str]) -> tuple[list[np.ndarray], tuple[np.ndarray, ...]]:
+        """Per text n_a, n_b, n_groups, n_links and digest of its groups; and
+        (text, pair, times linked) for all links."""
+        words = [(WORD_GAP.split(t) if self.by_word else [t]) if t else [] for t in texts]
+        if self.size > STORE_SIZE:
+            self._reset()
+        new = set().union(*words).difference(self.known)
+        if new:
+            self._learn(list(new))
+        count = np.fromiter(map(len, words), np.int64, len(texts))
+        at = np.fromiter((self.known[w] for ws in words for w in ws), np.int64, count.sum())
+        ends = np.concatenate(([0], np.cumsum(count)))
+        sums = np.diff(np.concatenate((np.zeros((5, 1), np.int64), np.cumsum(self.numbers[:, at], axis=1)),
+                                      axis=1)[:, ends], axis=1)
+        whole = (sums[4] == 0) & (count > 0)
+        digests = np.array([hashlib.sha256(b";".join([self.shown[k] for k in at[i:j].tolist()])).hexdigest()
+                            if good else "" for i, j, good in zip(ends, ends[1:], whole)], object)
+        key, often = np.unique((np.repeat(np.arange(len(texts)), count) * len(self.known) + at)[
+            np.repeat(whole, count)], return_counts=True)
+        text, at = np.divmod(key, max(len(self.known), 1))
+        links = self.first[at + 1] - self.first[at]
+        row = np.repeat(np.arange(len(at)), links)
+        link = self.first[at[row]] + spread(links)
+        return [*(sums[:4] * whole), digests], (text[row], self.pair[link], self.times[link] * often[row])
+
+    def _groups(self, a, b, of_a, of_b, in_a, in_b, tokens, n_groups) -> list[bytes]:
+        """Each word's groups as text: ids joined by commas, A's before a bar,
         groups joined by semicolons."""
         shown = np.empty(len(a) + len(b), object)
         until_a, until_b = np.cumsum(in_a), np.cumsum(in_b)
@@ -132,8 +186,7 @@ class TwoTokenizers:
         end[until_b[final] - 1] = 2
         shown[np.arange(len(b)) + until_a[of_b]] = self.b_words.shown[end, b]
         parts, ends = shown.tolist(), np.cumsum(tokens)
-        return np.array([hashlib.sha256(b"".join(parts[e - n:e])).hexdigest() if n else ""
-                         for e, n in zip(ends, tokens)], object)
+        return [b"".join(parts[e - n:e]) for e, n in zip(ends, tokens)]
 
 
 @functools.lru_cache(maxsize=1)
