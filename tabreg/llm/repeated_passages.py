@@ -192,9 +192,10 @@ def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) ->
 
 
 def without_repeats(docs: DataFrame, length: int = 200, text: str = "text",
-                    name: str = "cut") -> DataFrame:
+                    name: str = "cut", whole_characters: bool = False) -> DataFrame:
     """``docs`` with a struct column ``name``: kept (the bytes left, binary),
-    n_removed (bytes) and n_spans (runs of removed bytes).
+    n_removed (bytes) and n_spans (runs of removed bytes).  With
+    ``whole_characters`` a character goes when any of its bytes does.
 
     Texts are UTF-8 bytes, a null text has none, and strings never cross texts.
     Whether a string is repeated is judged on the input.  Repeated rows are
@@ -216,6 +217,9 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text",
                 change = np.bincount(offsets[row] + first[here], minlength=len(data) + 1)
                 change -= np.bincount(offsets[row] + last[here] + length, minlength=len(data) + 1)
                 gone = np.cumsum(change[:-1]) > 0
+                if whole_characters:
+                    character = np.cumsum((data & 0xC0) != 0x80)
+                    gone = (np.bincount(character[gone], minlength=len(data) + 1) > 0)[character]
                 heads = gone.copy()
                 heads[1:] &= ~gone[:-1]
                 begins = offsets[:-1][np.diff(offsets) > 0]
@@ -245,15 +249,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     up to date; null texts stay null.
     """
     name = free_name(docs, "cut")
-    cut = without_repeats(docs, length, name=name)
-
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()],
-                        pa.string())
-
-    changed = cut.withColumn("text", F.when(F.col(name)["n_removed"] > 0, whole_characters(
-        F.when(F.col(name)["n_removed"] > 0, F.col(name)["kept"]))).otherwise(F.col("text")))
+    cut = without_repeats(docs, length, name=name, whole_characters=True)
+    changed = cut.withColumn("text", F.when(
+        F.col(name)["n_removed"] > 0, F.col(name)["kept"].cast("string")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(
             F.col(name)["n_removed"] > 0, F.char_length("text")).otherwise(F.col("n_chars")))

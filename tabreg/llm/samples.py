@@ -11,13 +11,14 @@ def sample_limit(share: float) -> int:
     return min(int(share * (1 << 64)), (1 << 64) - 1) - (1 << 63)
 
 
-def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+def bounded_sample(rows: DataFrame, size: int, *key: str, count: int | None = None) -> DataFrame:
     """About ``size`` of ``rows``, or all if there are fewer, chosen by the hash of
     ``key`` (default: all columns), so that a rerun takes the same ones.
 
     The hash is compared in full: the share is right however many rows there are.
+    ``count`` is their number where it is known already.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     if count <= size:
         return rows
     return rows.where(F.xxhash64(*(key or rows.columns)) < F.lit(sample_limit(size / count)))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.arrays import text_slices
+from tabreg.llm.samples import bounded_sample
 from tabreg.llm.staging import small_batches
 from tabreg.llm.tokens import Words
 from tabreg.sources.tables import read_table
@@ -112,14 +113,18 @@ class SeverityModel:
 def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> SeverityModel:
     """Learns from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    Toxic documents are graded by how many distinct telling words they hold.
-    Null labels are ignored.  Without toxic examples all documents get severity 0.
+    The labels know no grades, so toxic documents are graded by how many distinct
+    telling words they hold (:data:`GRADE_STEPS`); severity is an estimate of that
+    number, not of anybody's judgement.  Null labels are ignored, and a document
+    with both labels counts as toxic.  Without toxic examples all documents get
+    severity 0.
     """
     small_batches(docs.sparkSession)
-    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").distinct()
-    share = min(1.0, training_rows / max(labels.count(), 1))
+    labels = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    count = labels.count()
     # A bounded number of short rows.
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = bounded_sample(labels, training_rows, "doc_id", count=count)
 
     def features(batches):
         for batch in batches:
@@ -133,6 +138,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("text", F.col("toxic").cast("int").alias("toxic"))
             .mapInArrow(features, "toxic int, feature array<int>").toArrow())
+    if count > training_rows and not rows.num_rows:
+        raise ValueError(f"none of {count} labelled documents was found to fit the severity model on")
     toxic = np.asarray(rows.column("toxic")) > 0
     size = np.asarray(pa.compute.list_value_length(rows.column("feature")), np.int64)
     feature = np.asarray(pa.compute.list_flatten(rows.column("feature")), np.int64)

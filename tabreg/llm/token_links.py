@@ -21,6 +21,7 @@ import hashlib
 import json
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -109,12 +110,12 @@ class TwoTokenizers:
         a = [e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
         b = self.b.encode(texts, num_threads=1)
         for words, ids in ((self.a_words, a), (self.b_words, b)):
-            made = [b"".join([words.tokens[k] for k in i]) for i in ids]
+            made = [b"".join(map(words.tokens.__getitem__, i)) for i in ids]
             for i, text in enumerate(texts):
                 if made[i] != b" " + text.encode():
                     a[i], b[i] = [], []
         counts = [np.fromiter(map(len, x), np.int64, len(texts)) for x in (a, b)]
-        flat = [np.fromiter((i for ids in x for i in ids), np.int64, n.sum()) for x, n in zip((a, b), counts)]
+        flat = [np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in zip((a, b), counts)]
         return (*flat, *counts)
 
     def _learn(self, words: list[str]) -> None:
@@ -159,7 +160,7 @@ class TwoTokenizers:
         if new:
             self._learn(list(new))
         count = np.fromiter(map(len, words), np.int64, len(texts))
-        at = np.fromiter((self.known[w] for ws in words for w in ws), np.int64, count.sum())
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, count.sum())
         ends = np.concatenate(([0], np.cumsum(count)))
         sums = np.diff(np.concatenate((np.zeros((5, 1), np.int64), np.cumsum(self.numbers[:, at], axis=1)),
                                       axis=1)[:, ends], axis=1)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg.llm.arrays import spaced_words, text_slices
+from tabreg.llm.samples import bounded_sample
 from tabreg.llm.staging import small_batches
 from tabreg.sources.tables import read_table
 
@@ -204,11 +205,11 @@ def fit_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityM
                      pa.ListArray.from_arrays(ends, value[order].astype(np.float32))],
                     ["target", "feature", "value"])
 
-    total = max(sum(found["n"]), 1)
-    share_of_rows = min(1.0, training_rows / total)
-    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share_of_rows * 1_000_000)
-    rows = (docs.where(chosen).select("text")
+    total = sum(found["n"])
+    rows = (bounded_sample(docs.select("doc_id", "text"), training_rows, count=total).select("text")
             .mapInArrow(features, "target double, feature array<int>, value array<float>").toArrow())
+    if total and not rows.num_rows:
+        raise ValueError(f"none of {total} documents was chosen to fit the quality model on")
     size = np.asarray(pa.compute.list_value_length(rows.column("feature")), np.int64)
     weights = fit_linear(
         np.repeat(np.arange(len(size)), size), np.asarray(pa.compute.list_flatten(rows.column("feature"))),

@@ -94,6 +94,30 @@ def test_accuracies_are_recovered():
     assert abs(share - 0.8) < 0.1 and (np.abs(rates[1, :3] - [0.5, 0.6, 0.7]) < 0.2).all()
 
 
+def test_stages_keep_and_drop_the_right_documents(spark, data_root):
+    """Filters by their labels; the others on documents made up here, in three scripts."""
+    folder = f"{data_root}/sf0.1"
+    table = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels")
+    quality, toxicity, near_copies, repeats = (stage for _, stage in corpus_pipeline.STAGES[:-1])
+    judged = table.join(labels, "doc_id").select("doc_id", "quality", "toxic").toPandas().set_index("doc_id")
+    for stage, column, wrong in ((quality, "quality", 0), (toxicity, "toxic", 1)):
+        kept = {r.doc_id for r in stage(spark, table, folder).select("doc_id").collect()}
+        stays = judged.index.isin(kept)
+        assert stays[judged[column] == 1 - wrong].mean() > 0.95
+        assert stays[judged[column] == wrong].mean() < 0.2
+
+    dice = np.random.default_rng(6)
+    letters = ["abcdefgh", "αβγδεζηθ", "的一是不了人我在"]
+    texts = [" ".join("".join(dice.choice(list(script), 4)) for _ in range(120)) for script in letters]
+    lines = [f"{i} {t} {i}" for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(
+        list(enumerate([*lines, *(f"{t} more" for t in lines), "short", None])), "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_copies(spark, docs, folder).collect()) == [0, 1, 2, 6, 7]
+    cut = {r.doc_id: r.text for r in repeats(spark, docs, folder).collect()}
+    assert cut == {0: "", 1: "", 2: "", 3: " more", 4: " more", 5: " more", 6: "short", 7: None}
+
+
 def test_pipeline(spark, folder):
     docs = read_table(spark, folder, "documents")
     kept = docs

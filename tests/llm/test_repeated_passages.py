@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabreg.llm.repeated_passages import (meeting_keys, passage_report, repeated_starts,
-                                             without_repeats)
+from tabreg.llm.repeated_passages import (meeting_keys, passage_report, remove_repeats,
+                                             repeated_starts, without_repeats)
 from tabreg.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, cut int, doc string, runs string"
@@ -86,3 +86,13 @@ def test_a_common_passage_does_not_meet_in_one_place():
     assert seen.tolist() == [True] * 1990 + [False] * 10
     assert Counter(keys.tolist()).most_common(2)[0] == (7, 11)
     assert len(set(keys.tolist())) == 1990
+
+
+def test_cuts_leave_whole_characters(spark):
+    """Two made-up texts share 300 letters between characters whose inner bytes are equal."""
+    shared = "".join(random.Random(7).choices("abcdefgh ", k=300))
+    texts = [f"one è{shared}é end", f"two Ũ{shared}è here", f"alone {shared[:150]}è", None]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, n_chars long")
+    got = [tuple(r) for r in remove_repeats(docs).orderBy("doc_id").collect()]
+    assert got == [(0, "one  end", 8), (1, "two  here", 9), (2, texts[2], 157), (3, None, 0)]
