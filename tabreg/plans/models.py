@@ -44,26 +44,50 @@ def _moments(spark: SparkSession, folder: str) -> Moments:
     return collect_moments(_model_rows(spark, folder), FLIGHTS.model_columns)
 
 
-def linear_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """MLlib elastic net (regParam 0.3, elasticNetParam 0.8, maxIter 10) on the
-    four predictors; one row per term with its estimate, intercept last.
+def fitted_linear(rows: DataFrame):
+    """MLlib's elastic net with :data:`DEFAULT_LINEAR` on the model rows.
 
     The normal-equation solver aggregates the feature Gram matrix in one pass
     and iterates on the driver; no random draws are involved, so the rows
-    need no particular layout.  The fitted model is saved for scoring.
+    need no particular layout.
     """
     # MLlib passes over its input more than once; keep the narrow vectors so
     # the raw text is parsed once.
-    data = (feats.assemble_vector(_model_rows(spark, folder), FLIGHTS.features, FLIGHTS.label)
+    data = (feats.assemble_vector(rows, FLIGHTS.features, FLIGHTS.label)
             .select("features", FLIGHTS.label).persist())
     lr = LinearRegression(featuresCol="features", labelCol=FLIGHTS.label,
                           regParam=DEFAULT_LINEAR["reg_param"],
                           elasticNetParam=DEFAULT_LINEAR["elastic_net_param"],
                           maxIter=DEFAULT_LINEAR["max_iter"], solver="normal")
     try:
-        model = lr.fit(data)
+        return lr.fit(data)
     finally:
         data.unpersist()
+
+
+def _fitted(regressor, rows: DataFrame):
+    data = training_frame(rows).persist()
+    try:
+        return regressor.fit(data)
+    finally:
+        data.unpersist()
+
+
+def fitted_tree(rows: DataFrame):
+    """MLlib's regression tree with default settings on the model rows."""
+    return _fitted(tree_regressor(), rows)
+
+
+def fitted_forest(rows: DataFrame):
+    """MLlib's random forest with default settings on the model rows."""
+    return _fitted(forest_regressor(), rows)
+
+
+def linear_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """MLlib elastic net (regParam 0.3, elasticNetParam 0.8, maxIter 10) on the
+    four predictors; one row per term with its estimate, intercept last.  The
+    fitted model is saved for scoring."""
+    model = fitted_linear(_model_rows(spark, folder))
     model.write().overwrite().save(job_folder(spark, "linear_fit", folder) + "/model")
     terms = [(n, float(c)) for n, c in zip(FLIGHTS.features, model.coefficients)]
     terms.append(("intercept", float(model.intercept)))
@@ -120,11 +144,7 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def tree_fit(spark: SparkSession, folder: str) -> DataFrame:
     """A regression tree with MLlib's defaults (depth 5, 32 bins, 1 row per
     node, variance splits, fixed seed), exported one row per node."""
-    data = training_frame(_model_rows(spark, folder)).persist()
-    try:
-        model = tree_regressor().fit(data)
-    finally:
-        data.unpersist()
+    model = fitted_tree(_model_rows(spark, folder))
     path = job_folder(spark, "tree_fit", folder) + "/model"
     model.write().overwrite().save(path)
     return tree_nodes(spark, path, FLIGHTS.features)
@@ -133,11 +153,7 @@ def tree_fit(spark: SparkSession, folder: str) -> DataFrame:
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
     """A random forest with MLlib's defaults (20 bootstrapped trees, depth 5,
     32 bins); one row per feature with its importance, plus forest size."""
-    data = training_frame(_model_rows(spark, folder)).persist()
-    try:
-        model = forest_regressor().fit(data)
-    finally:
-        data.unpersist()
+    model = fitted_forest(_model_rows(spark, folder))
     model.write().overwrite().save(job_folder(spark, "forest_fit", folder) + "/model")
     imp = model.featureImportances.toArray()
     trees = model.getNumTrees
