@@ -102,8 +102,13 @@ def collect_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
 
 def collect_group_moments(df: DataFrame, cols: Sequence[str], by: str) -> dict:
     """Moments per value of ``by`` (one pass; one small row per group)."""
-    rows = df.groupBy(by).agg(*moment_aggregates(cols)).collect()
-    return {r[by]: _moments_from_row(r, cols) for r in rows}
+    return {key: m for (key,), m in group_moments(df, cols, [by]).items()}
+
+
+def group_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> dict[tuple, Moments]:
+    """Moments per combination of values of ``by``."""
+    rows = df.groupBy(*by).agg(*moment_aggregates(cols)).collect()
+    return {tuple(r[b] for b in by): _moments_from_row(r, cols) for r in rows}
 
 
 @dataclass(frozen=True)

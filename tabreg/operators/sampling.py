@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabreg.workspace import cut_lineage
+
 COPY_CHUNK = 1 << 20
 # Name of the optional output column holding a row's copy number.
 COPY_COLUMN = "__copy"
@@ -73,12 +75,31 @@ def with_uniforms(df: DataFrame, names_seeds: dict[str, int],
     return occ if keep_copy else occ.drop(COPY_COLUMN)
 
 
+#: Rows drawn (three 8-byte numbers each) up to which they are sent to every task.
+BROADCAST_DRAWN = 1 << 20
+
+
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int,
                      chunk: int = COPY_CHUNK) -> DataFrame:
-    """Keep each row occurrence with probability ``fraction``, independently."""
+    """Keep each row occurrence with probability ``fraction``, independently.
+
+    Copies are numbered by a 128-bit hash of the row, so the whole table is
+    shuffled as hashes and counts only.  What was drawn is written to the
+    checkpoint folder and joined back to the rows.
+    """
     cols = df.columns
-    return (with_uniforms(df, {"__u": seed}, cols, chunk)
-            .where(F.col("__u") < F.lit(float(fraction))).select(*cols))
+    one, two, times = "__one", "__two", "__times"
+    # A hash skips nulls, so the second one also says where they are.
+    hashes = {one: F.xxhash64(*cols), two: F.xxhash64(*[F.col(c).isNull() for c in cols], *reversed(cols))}
+    drawn = (with_uniforms(df.select(*[h.alias(n) for n, h in hashes.items()]), {"__u": seed}, chunk=chunk)
+             .where(F.col("__u") < F.lit(float(fraction)))
+             .groupBy(one, two).agg(F.count("*").alias(times)))
+    drawn = cut_lineage(drawn)
+    if drawn.count() <= BROADCAST_DRAWN:
+        drawn = F.broadcast(drawn)
+    # One of each set of equal rows, as often as it was drawn.
+    return (df.withColumns(hashes).join(drawn, [one, two]).dropDuplicates([one, two])
+            .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*cols))
 
 
 def limit_rows(df: DataFrame, n: int = 1000) -> DataFrame:
