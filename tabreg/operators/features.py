@@ -58,22 +58,29 @@ def string_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
 
 
-# Index tables up to this many rows (distinct categories over all columns)
-# are broadcast to the join; larger ones are joined with a shuffle, where
-# adaptive execution splits the partitions of very frequent categories.
-BROADCAST_INDEX_ROWS = 1_000_000
+#: Bytes of category values and their indexes up to which an index table is sent
+#: to every task; larger ones are joined with a shuffle, where adaptive execution
+#: splits the partitions of very frequent categories.
+BROADCAST_INDEX_BYTES = 64 << 20
+
+
+def index_sizes(index: DataFrame) -> tuple[dict[str, int], int]:
+    """Categories per column, and the bytes that all rows of ``index`` take."""
+    rows = index.groupBy("column").agg(
+        F.count("*").alias("size"), F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) + 48).alias("bytes")).collect()
+    return {r["column"]: r["size"] for r in rows}, sum(r["bytes"] for r in rows)
 
 
 def one_hot_slots(df: DataFrame, index: DataFrame, cols: Sequence[str],
-                  suffix: str = "_slot", index_rows: int | None = None) -> DataFrame:
+                  suffix: str = "_slot", index_bytes: int | None = None) -> DataFrame:
     """Add ``<col>_slot``: the category's index, or null for the last index.
 
     A column with k categories has k - 1 slots; the last index sets none, as in
     dummy coding.  Values missing from the index get null.  The index is
-    broadcast when it has at most :data:`BROADCAST_INDEX_ROWS` rows
-    (``index_rows``, counted here when not given).
+    broadcast when it takes at most :data:`BROADCAST_INDEX_BYTES`
+    (``index_bytes``, measured here when not given).
     """
-    rows = index.count() if index_rows is None else index_rows
+    size = index_sizes(index)[1] if index_bytes is None else index_bytes
     sizes = index.groupBy("column").agg(F.max("index").alias("last"))
     slots = (index.join(sizes, "column")
                   .select("column", "value",
@@ -82,25 +89,23 @@ def one_hot_slots(df: DataFrame, index: DataFrame, cols: Sequence[str],
     for c in cols:
         lookup = slots.where(F.col("column") == F.lit(c)).select(
             F.col("value").alias(f"__v_{c}"), F.col("slot").alias(c + suffix))
-        if rows <= BROADCAST_INDEX_ROWS:
+        if size <= BROADCAST_INDEX_BYTES:
             lookup = F.broadcast(lookup)
         out = out.join(lookup, out[c].cast("string") == lookup[f"__v_{c}"], "left").drop(f"__v_{c}")
     return out
 
 
-def slot_names(index_rows, cols: Sequence[str]) -> list[str]:
-    """Names ``<column>=<value>`` of the one-hot slots, in slot order."""
-    by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
-    last: dict[str, int] = {}
-    for r in index_rows:
-        by_col[r["column"]].append((r["index"], r["value"]))
-        last[r["column"]] = max(last.get(r["column"], -1), r["index"])
-    names = []
+def slot_terms(index: DataFrame, cols: Sequence[str], sizes: dict[str, int], first: int) -> DataFrame:
+    """(position, term) of the one-hot slots, ``<column>=<value>``, in a vector whose
+    slots begin at ``first`` and follow the order of ``cols``."""
+    begin, at = {}, first
     for c in cols:
-        for i, v in sorted(by_col[c]):
-            if i < last[c]:
-                names.append(f"{c}={v}")
-    return names
+        begin[c], at = at, at + max(sizes.get(c, 0) - 1, 0)
+    place = F.create_map(*[F.lit(x) for c in cols for x in (c, begin[c])])
+    last = F.create_map(*[F.lit(x) for c in cols for x in (c, sizes.get(c, 0) - 1)])
+    return index.where(F.col("index") < last[F.col("column")]).select(
+        (place[F.col("column")] + F.col("index")).alias("position"),
+        F.concat("column", F.lit("="), "value").alias("term"))
 
 
 def univariate_f_ranking(spark: SparkSession, df: DataFrame, predictors: Sequence[str],

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,12 +213,8 @@ def encoded_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     path = job_folder(spark, "encoded_linear_fit", folder) + "/index"
     feats.string_index(kept, FLIGHTS.categorical).write.mode("overwrite").parquet(path)
     index = spark.read.parquet(path)
-    index_rows = index.collect()
-    sizes = {}
-    for r in index_rows:
-        sizes[r["column"]] = max(sizes.get(r["column"], 0), r["index"] + 1)
-    encoded = feats.one_hot_slots(kept, index, FLIGHTS.categorical, suffix="_idx",
-                                  index_rows=len(index_rows))
+    sizes, index_bytes = feats.index_sizes(index)
+    encoded = feats.one_hot_slots(kept, index, FLIGHTS.categorical, suffix="_idx", index_bytes=index_bytes)
     rows = encoded.where(not_null(*FLIGHTS.model_columns))
     idx_cols = [c + "_idx" for c in FLIGHTS.categorical]
     # The last index of a column has a null slot; give it index k-1 so that
@@ -237,7 +235,7 @@ def encoded_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     try:
         # One solver at any width: it passes over the cached rows per iteration,
         # where the normal equations would need a matrix of all features.
-        lr =LinearRegression(featuresCol="features", labelCol=FLIGHTS.label,
+        lr = LinearRegression(featuresCol="features", labelCol=FLIGHTS.label,
                               regParam=ENCODED_LINEAR["reg_param"],
                               elasticNetParam=ENCODED_LINEAR["elastic_net_param"],
                               maxIter=ENCODED_LINEAR["max_iter"],
@@ -246,10 +244,14 @@ def encoded_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
     finally:
         data.unpersist()
     model.write().overwrite().save(job_folder(spark, "encoded_linear_fit", folder) + "/model")
-    names = list(FLIGHTS.features) + feats.slot_names(index_rows, FLIGHTS.categorical)
-    coefs = model.coefficients.toArray()
-    terms = [(n, float(c)) for n, c in zip(names, coefs)] + [("intercept", float(model.intercept))]
-    return spark.createDataFrame(terms, "term string, estimate double")
+    # The fitted weights are on the driver anyway; their names come from the index.
+    coefficients = model.coefficients.toArray()
+    estimates = spark.createDataFrame(pa.table(
+        {"position": np.arange(len(coefficients), dtype=np.int32), "estimate": coefficients}))
+    numeric = spark.createDataFrame(list(enumerate(FLIGHTS.features)), "position int, term string")
+    terms = numeric.unionByName(feats.slot_terms(index, FLIGHTS.categorical, sizes, len(FLIGHTS.features)))
+    intercept = spark.createDataFrame([("intercept", float(model.intercept))], "term string, estimate double")
+    return terms.join(estimates, "position").select("term", "estimate").unionByName(intercept)
 
 
 def _stump_sql() -> str:

@@ -34,16 +34,6 @@ def prepared_sql(table: str, keep_categorical: bool = False) -> str:
     return f"SELECT {', '.join(cols)} FROM {table} WHERE {kept_sql()}"
 
 
-def model_rows_sql(table: str = "flights") -> str:
-    """SELECT of the model-ready rows (features and label present)."""
-    nn = " AND ".join(f"{c} IS NOT NULL" for c in FLIGHTS.model_columns)
-    return f"SELECT {', '.join(FLIGHTS.model_columns)} FROM ({prepared_sql(table)}) WHERE {nn}"
-
-
-def prepared_cte(name: str, table: str, keep_categorical: bool = False) -> str:
-    return f"{name} AS ({prepared_sql(table, keep_categorical)})"
-
-
 def union_all(selects) -> str:
     return "\nUNION ALL\n".join(selects)
 
