@@ -14,6 +14,10 @@ for every byte:
    block have in common must occur elsewhere, or none of them is repeated.
 4. Only where such blocks differ as a whole are single strings compared.
 
+Very common strings, known from a sample of texts, are anchors only where a string
+has no others; so a common line in ever new surroundings doesn't bring the
+corpus together in one place.  Results don't depend on the sample.
+
 Copies of a whole text are counted, not compared: all of it is repeated.  The
 steps above need one copy of each text, and what they find holds for all.
 """
@@ -28,29 +32,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabreg.llm.arrays import mix, prefix_hashes, range_hashes, spread, text_slices
+from tabreg.llm.samples import common_parts
 from tabreg.llm.staging import free_name, small_batches
 from tabreg.sources.tables import read_table
 
 #: Bytes hashed at each place to choose anchors.
 ANCHOR_BYTES = 24
+#: Texts read to find common strings, and how many of them hold one.
+SAMPLE_TEXTS = 5_000
+COMMON = 50
 #: Neighbouring strings in a block.
 BLOCK_STRINGS = 16
 
 
-def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def anchor_hashes(length: int):
+    """Hashes of all strings that can be anchors of ``length``-byte ones, and each
+    one's text, per slice."""
+
+    def parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        wide = min(ANCHOR_BYTES, length)
+        place = np.arange(max(len(data) - wide + 1, 0))
+        row = np.searchsorted(offsets, place, "right") - 1
+        inside = place + wide <= offsets[row + 1]
+        return range_hashes(prefix_hashes(data), place[inside], place[inside] + wide), row[inside]
+
+    return parts
+
+
+def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int,
+                common: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of consecutive starts of ``length``-byte strings with one anchor:
     (text, first start, last start, the anchor's place, hash of the anchor, hash
-    of the whole run)."""
+    of the whole run).  Strings whose hashes are in ``common`` come last as anchors."""
     wide = min(ANCHOR_BYTES, length)
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),) * 2
     prefix = prefix_hashes(data)
     place = np.arange(len(data) - wide + 1)
     hashes = range_hashes(prefix, place, place + wide)
-    low = np.uint64((1 << int(len(data)).bit_length()) - 1)
+    rank = hashes >> np.uint64(1) | np.isin(hashes, common).astype(np.uint64) << np.uint64(63)
+    # The place breaks ties, so the choice depends on nothing outside the string.
+    low = np.uint64(0xFFFFFFFF)
     span = length - wide + 1
     blocks = np.full(-(-len(hashes) // span) * span, np.iinfo(np.uint64).max)
-    blocks[:len(hashes)] = hashes & ~low | place.astype(np.uint64)
+    blocks[:len(hashes)] = rank & ~low | place.astype(np.uint64)
     blocks = blocks.reshape(-1, span)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -154,7 +179,7 @@ def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) ->
         for batch in map(_one_copy, batches):
             doc, mark = np.asarray(batch.column(0)), np.asarray(batch.column(1))
             for i, _, data, offsets in text_slices(batch.column(2)):
-                row, *run = anchor_runs(data, offsets, length)
+                row, *run = anchor_runs(data, offsets, length, common.value)
                 yield _run_rows(doc[i + row], mark[i + row], *run)
 
     def blocks_of(size: int):
@@ -173,6 +198,8 @@ def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) ->
                     yield _run_rows(doc[at], mark[at], one, two, anchor[row], shared, whole)
         return cut
 
+    common = docs.sparkSession.sparkContext.broadcast(common_parts(
+        docs, "text", SAMPLE_TEXTS, COMMON, anchor_hashes(length)))
     levels = [_judged(docs.mapInArrow(find, RUN))]
     for size in (BLOCK_STRINGS, 1):
         still = (levels[-1].select("doc", "mark", F.filter("runs", lambda r: r["open"]).alias("runs"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabreg.llm.arrays import mix, prefix_hashes, range_hashes, spread, text_slices
-from tabreg.llm.samples import bounded_sample
+from tabreg.llm.samples import common_parts
 from tabreg.llm.staging import small_batches
 from tabreg.sources.tables import read_table
 
@@ -139,24 +139,17 @@ def _matched(places: DataFrame) -> DataFrame:
             .groupBy("doc", "mark").agg(F.collect_set(F.struct("first", "last", "repeated")).alias("places")))
 
 
-def common_phrases(texts: DataFrame, text: str, words: int) -> np.ndarray:
-    """Hashes of the phrases of ``words`` words that at least :data:`COMMON` of a
-    sample of :data:`SAMPLE_DOCUMENTS` texts hold."""
+def phrase_hashes(words: int):
+    """Hashes of all phrases of ``words`` words, and each one's text, per slice."""
 
-    def phrases(batches):
-        for batch in batches:
-            for i, j, data, offsets in text_slices(batch.column(0)):
-                slice_ = SpacedTexts(data, offsets)
-                place = np.arange(max(len(slice_.start) - words + 1, 0))
-                row = np.searchsorted(slice_.firsts, place, "right") - 1
-                inside = place + words <= slice_.firsts[row + 1]
-                pairs = np.unique(np.stack((slice_.hashes(place[inside], words), row[inside].astype(np.uint64))), axis=1)
-                phrase, count = np.unique(pairs[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(phrase.view(np.int64)), pa.array(count)], ["phrase", "held"])
+    def parts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = SpacedTexts(data, offsets)
+        place = np.arange(max(len(texts.start) - words + 1, 0))
+        row = np.searchsorted(texts.firsts, place, "right") - 1
+        inside = place + words <= texts.firsts[row + 1]
+        return texts.hashes(place[inside], words), row[inside]
 
-    counts = bounded_sample(texts.select(text), SAMPLE_DOCUMENTS).mapInArrow(phrases, "phrase long, held long")
-    found = counts.groupBy("phrase").agg(F.sum("held").alias("held")).where(F.col("held") >= COMMON)
-    return found.select("phrase").toArrow()["phrase"].to_numpy().astype(np.int64).view(np.uint64)
+    return parts
 
 
 def _ranges(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,7 +185,8 @@ def repeated_windows(rows: DataFrame, text: str, window: int) -> DataFrame:
                 yield _seed_rows(doc[i + of], mark[i + of], place, place, whole, whole)
 
     texts = rows.select(F.col("row").getField(text).alias(text), "doc", "mark")
-    common = rows.sparkSession.sparkContext.broadcast(common_phrases(texts, text, min(ANCHOR_WORDS, window)))
+    common = rows.sparkSession.sparkContext.broadcast(common_parts(
+        texts, text, SAMPLE_DOCUMENTS, COMMON, phrase_hashes(min(ANCHOR_WORDS, window))))
     runs = _matched(texts.mapInArrow(find, SEED))
     differing = (runs.withColumn("places", F.filter("places", lambda p: ~p["repeated"]))
                  .where(F.size("places") > 0))

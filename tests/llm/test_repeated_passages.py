@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabreg.llm.repeated_passages import (meeting_keys, passage_report, remove_repeats,
-                                             repeated_starts, without_repeats)
+from tabreg.llm.repeated_passages import (anchor_hashes, anchor_runs, meeting_keys, passage_report,
+                                             remove_repeats, repeated_starts, without_repeats)
+from tabreg.llm.samples import common_parts
 from tabreg.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, cut int, doc string, runs string"
@@ -96,3 +97,20 @@ def test_cuts_leave_whole_characters(spark):
                                  "doc_id long, text string, n_chars long")
     got = [tuple(r) for r in remove_repeats(docs).orderBy("doc_id").collect()]
     assert got == [(0, "one  end", 8), (1, "two  here", 9), (2, texts[2], 157), (3, None, 0)]
+
+
+def test_a_common_line_is_no_anchor(spark):
+    """A made-up line stands in all texts, each time among other letters."""
+    dice = random.Random(9)
+    line = "this line stands in all of these texts"
+    texts = ["".join(dice.choices("abcdefgh", k=400)) + line + "".join(dice.choices("abcdefgh", k=400))
+             for _ in range(300)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(2)
+    common = common_parts(docs, "text", 1000, 50, anchor_hashes(200))
+    assert len(common) == len(line) - 23
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.arange(301) * (800 + len(line))
+    inside = set(anchor_hashes(200)(np.frombuffer(line.encode(), np.uint8), np.array([0, len(line)]))[0].tolist())
+    assert inside == set(common.tolist())
+    assert inside.isdisjoint(anchor_runs(data, offsets, 200, common)[4].tolist())
+    assert not inside.isdisjoint(anchor_runs(data, offsets, 200, common[:0])[4].tolist())
