@@ -102,7 +102,7 @@ def test_cuts_leave_whole_characters(spark):
 def test_a_common_line_is_no_anchor(spark):
     """A made-up line stands in all texts, each time among other letters."""
     dice = random.Random(9)
-    line = "this line stands in all of these texts"
+    line = "".join(dice.choices("uvwxyz", k=130))
     texts = ["".join(dice.choices("abcdefgh", k=400)) + line + "".join(dice.choices("abcdefgh", k=400))
              for _ in range(300)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(2)
