@@ -95,6 +95,16 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES
         yield i, j, data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
 
 
+def among(hashes: np.ndarray, few: np.ndarray) -> np.ndarray:
+    """Which of many ``hashes`` are in ``few``; most are ruled out by their first 16 bits."""
+    begins = np.zeros(65536, bool)
+    begins[few >> np.uint64(48)] = True
+    out = begins[hashes >> np.uint64(48)]
+    at = np.flatnonzero(out)
+    out[at] = np.isin(hashes[at], few)
+    return out
+
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabreg.llm.arrays import mix, prefix_hashes, range_hashes, spread, text_slices
+from tabreg.llm.arrays import among, mix, prefix_hashes, range_hashes, spread, text_slices
 from tabreg.llm.samples import common_parts
 from tabreg.llm.staging import free_name, small_batches
 from tabreg.sources.tables import read_table
@@ -70,7 +70,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int,
     prefix = prefix_hashes(data)
     place = np.arange(len(data) - wide + 1)
     hashes = range_hashes(prefix, place, place + wide)
-    rank = hashes >> np.uint64(1) | np.isin(hashes, common).astype(np.uint64) << np.uint64(63)
+    rank = hashes >> np.uint64(1) | among(hashes, common).astype(np.uint64) << np.uint64(63)
     # The place breaks ties, so the choice depends on nothing outside the string.
     low = np.uint64(0xFFFFFFFF)
     span = length - wide + 1

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabreg.llm.arrays import mix, prefix_hashes, range_hashes, spread, text_slices
+from tabreg.llm.arrays import among, mix, prefix_hashes, range_hashes, spread, text_slices
 from tabreg.llm.samples import common_parts
 from tabreg.llm.staging import small_batches
 from tabreg.sources.tables import read_table
@@ -84,7 +84,7 @@ def seeds(texts: SpacedTexts, window: int, common: np.ndarray) -> tuple[np.ndarr
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     place = np.arange(count - short + 1)
     phrases = texts.hashes(place, short)
-    rank = phrases >> np.uint64(1) | np.isin(phrases, common).astype(np.uint64) << np.uint64(63)
+    rank = phrases >> np.uint64(1) | among(phrases, common).astype(np.uint64) << np.uint64(63)
     # The place breaks ties, so the choice depends on nothing outside the window.
     lowest = rank & np.uint64(0xFFFFFFFF00000000) | place.astype(np.uint64)
     wide, reach = 1, window - short + 1

@@ -104,25 +104,46 @@ class TwoTokenizers:
         self.first = np.zeros(1, np.int64)
         self.pair, self.times = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, ...]:
-        """Ids of A and B, and how many each text has; none where the tokens'
-        bytes are not the text after a space."""
-        a = [e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-        b = self.b.encode(texts, num_threads=1)
-        for words, ids in ((self.a_words, a), (self.b_words, b)):
-            made = [b"".join(map(words.tokens.__getitem__, i)) for i in ids]
-            for i, text in enumerate(texts):
-                if made[i] != b" " + text.encode():
+    def encode(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Ids of A and B, and how many each word has; none where the tokens'
+        bytes are not the word after a space."""
+        a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
+        b = self.b.encode(words, num_threads=1)
+        for vocabulary, ids in ((self.a_words, a), (self.b_words, b)):
+            made = [b"".join(map(vocabulary.tokens.__getitem__, i)) for i in ids]
+            for i, word in enumerate(words):
+                if made[i] != b" " + word.encode():
                     a[i], b[i] = [], []
-        counts = [np.fromiter(map(len, x), np.int64, len(texts)) for x in (a, b)]
+        counts = [np.fromiter(map(len, x), np.int64, len(words)) for x in (a, b)]
         flat = [np.fromiter(chain.from_iterable(x), np.int64, n.sum()) for x, n in zip((a, b), counts)]
         return (*flat, *counts)
 
+    def encode_joined(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """The same for words that single spaces may join, encoded as one text; one by
+        one if a tokenizer changes any of them."""
+        text = " ".join(words)
+        ends = np.cumsum(np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words)))
+        whole = b" " + text.encode()
+        a = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids
+        pieces = self.b.encode(words, num_threads=1)
+        b = list(chain.from_iterable(pieces))
+        for vocabulary, ids in ((self.a_words, a), (self.b_words, b)):
+            if b"".join(map(vocabulary.tokens.__getitem__, ids)) != whole:
+                return self.encode(words)
+        a, b = np.array(a, np.int64), np.array(b, np.int64)
+        n_a = np.diff(np.searchsorted(np.cumsum(self.a_words.length[a]), ends, "right"), prepend=0)
+        return a, b, n_a, np.fromiter(map(len, pieces), np.int64, len(words))
+
     def _learn(self, words: list[str]) -> None:
         """Adds ``words`` to the store: n_a, n_b, n_groups, n_links and whether a
         word can't be cut; its groups as text; its pairs, a * size of B + b, and
         how often it links them."""
-        a, b, n_a, n_b = self.encode(words)
+        apart = [w for w in words if not self.by_word or w[0].isspace() or w[-1].isspace() or "▁" in w]
+        alone = set(apart)
+        joined = [w for w in words if w not in alone]
+        words = joined + apart
+        parts = [f(w) for f, w in ((self.encode_joined, joined), (self.encode, apart)) if w]
+        a, b, n_a, n_b = map(np.concatenate, zip(*parts))
         ends_a, ends_b = np.cumsum(self.a_words.length[a]), np.cumsum(self.b_words.length[b])
         groups = np.intersect1d(ends_a, ends_b, assume_unique=True)
         of_a, of_b = np.searchsorted(groups, ends_a), np.searchsorted(groups, ends_b)
