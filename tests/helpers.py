@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("flights", "flights_holdout", "flight_feed", "flight_csv_lines")
+TABLES = ("flights", "flights_holdout", "flight_feed", "flight_csv_lines", "documents", "labels")
 
 
 def duck_rows(folder: str, sql: str):
