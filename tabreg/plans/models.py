@@ -25,7 +25,7 @@ from tabreg.operators.trees import best_stump, forest_regressor, tree_nodes, tre
 from tabreg.operators.tuning import fold_moments
 from tabreg.plans.baseline import (BASELINE_ELASTIC_NET, BASELINE_FEATURE,
                                    BASELINE_REG_PARAM)
-from tabreg.plans.common import model_rows, not_null, prepared_table, raw_table, training_frame
+from tabreg.plans.common import model_rows, not_null, prepared_table, training_frame
 from tabreg.plans.sampling import FOLD_SEED
 from tabreg.spec import FLIGHTS
 from tabreg.workspace import job_folder
