@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from tabreg.llm.vectors import distinct_vectors, matrix
 from tabreg.sources.tables import read_table
 
-#: Vectors of a shard, and queries searched against a shard at once.
+#: Vectors of a shard, and queries searched against a shard at once.  Each block of
+#: queries gets its own copy of all vectors, so blocks are as large as memory allows.
 SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 4_096
+BLOCK_QUERIES = 65_536
+#: Components that a shard or block holds at most: 32 MB as integers.
+MOST_COMPONENTS = 1 << 22
 
 
 def search_shard(query: np.ndarray, own: int, names: np.ndarray, impacts: np.ndarray,
@@ -66,14 +69,17 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256
     Returns query_id, rank (from 1), vec_id and score; equal scores go to the
     smaller vec_id.  Null vectors and vectors with null or non-finite components
     take no part; see :func:`tabreg.llm.vectors.distinct_vectors` for repeated
-    ids.  A shorter vector counts as ending in zeros.
+    ids.  A shorter vector counts as ending in zeros.  Scaled components beyond
+    2**30 / sqrt(width) count as that, so that no score leaves the range of a long.
     """
     vectors = distinct_vectors(vectors).where("embedding IS NOT NULL")
     queries = distinct_vectors(queries).where("embedding IS NOT NULL")
     n, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     asked, wide = queries.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width = max(width or 0, wide or 0, 1)
-    shards, blocks = -(-n // SHARD_VECTORS) or 1, -(-asked // BLOCK_QUERIES) or 1
+    fitting = max(1, MOST_COMPONENTS // width)
+    shards, blocks = -(-n // min(SHARD_VECTORS, fitting)) or 1, -(-asked // min(BLOCK_QUERIES, fitting)) or 1
+    largest = int(2 ** 30 / width ** 0.5)
 
     def laid_out(table: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         return (table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)))
@@ -82,7 +88,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256
     def search(_, rows: pa.Table, asked: pa.Table) -> pa.Table:
         def ready(table):
             names = np.asarray(table.column("vec_id"))
-            values = np.floor(matrix(table.column("embedding"), width) * scale).astype(np.int64)
+            values = np.floor(matrix(table.column("embedding"), width) * scale)
+            values = np.clip(values, -largest, largest).astype(np.int64)
             order = np.argsort(names)
             return names[order], values[order]
 
