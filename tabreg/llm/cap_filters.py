@@ -6,8 +6,9 @@ few hundred code words, and every pair of them is a direction.  So a vector is
 decoded to all of the many directions it passes from a few hundred products.
 Close vectors pass common filters; they meet there and their cosine is checked.
 
-Measured on unit vectors with 64 components, the default code lets a pair of
-cosine 0.95 meet with probability 0.97, closer pairs more often.
+The more vectors there are, the finer the code, so that a filter holds few that have
+nothing to do with each other.  Which filters hold two vectors or more is found from
+ids alone; only what meets there is sent on with its components.
 """
 
 from __future__ import annotations
@@ -38,9 +39,6 @@ LEAST_WIDTH = 64
 class CapCode:
     """Independent rotations, code words per half, and how many filters of a
     rotation a vector passes on average, which fixes the size of the caps.
-
-    For corpora of billions of vectors raise ``words``: filters then hold fewer
-    unrelated vectors each.
     """
 
     rotations: int = 4
@@ -48,6 +46,21 @@ class CapCode:
     passed: float = 6.0
     seed: int = 7
 
+    @classmethod
+    def for_rows(cls, rows: int) -> CapCode:
+        """The code for ``rows`` vectors: as many words as leave a filter half an
+        unrelated vector on average.  From 4096 words on, decoding would cost more
+        than the comparisons it saves, even for billions of vectors.
+
+        Caps of a finer code are smaller and part close vectors more often, so a vector
+        passes more of them.  In 64 and 256 dimensions a pair of cosine 0.95 then meets
+        with probability 0.97 at every size, closer pairs more often.
+        """
+        words = cls.words
+        while words < 4096 and cls.passed * rows > words ** 2 / 2:
+            words *= 2
+        return cls(words=words, passed=cls.passed * (words / cls.words) ** 0.2)
+
     def cap(self, width: int) -> float:
         """The least cosine of a cap: random directions in ``width`` dimensions
         exceed it with probability ``passed / words**2``."""
@@ -66,14 +79,14 @@ class CapCode:
             for part in (turn[:, :(width + 1) // 2], turn[:, (width + 1) // 2:]):
                 code = random.standard_normal((self.words, part.shape[1]))
                 code /= np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-300)
-                halves.append(part @ code.T / np.sqrt(2))
+                halves.append((part @ code.T / np.sqrt(2)).astype(np.float32))
             out.append((halves[0], halves[1]))
         return out
 
     def decode(self, units: np.ndarray, directions) -> list[np.ndarray]:
         """For each unit vector the sorted numbers of all filters it passes."""
         found: list[list[np.ndarray]] = [[] for _ in units]
-        cap = self.cap(units.shape[1])
+        cap, units = np.float32(self.cap(units.shape[1])), units.astype(np.float32)
         for turn, (left, right) in enumerate(directions):
             a, b = units @ left, units @ right
             near_a = a >= cap - b.max(axis=1, keepdims=True)
@@ -126,15 +139,16 @@ def cap_links(vectors: DataFrame, width: int, least: float, code: CapCode) -> Da
 
     passed = staged(vectors.select("vec_id", "embedding", "copies").mapInArrow(
         decode, "vec_id long, embedding array<float>, copies long, filters array<int>"), "caps")
-    members = passed.withColumn("filter", F.explode("filters"))
-    blocks = passed.select(F.explode("filters").alias("filter")).groupBy("filter").agg(
-        F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks")).where(
-        F.col("blocks") > 1)
-    own = F.pmod(F.xxhash64("vec_id"), F.coalesce("blocks", F.lit(1)))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1))
-    placed = (members.join(blocks, "filter", "left").withColumn("own", own)
-              .withColumn("other", other)
-              .select(F.col("filter").cast("long"), F.least("own", "other").alias("first"),
+    members = passed.select("vec_id", F.explode("filters").alias("filter"))
+    shared = members.groupBy("filter").agg(F.count("*").alias("n")).where(F.col("n") > 1).select(
+        "filter", F.ceil(F.col("n") / BLOCK_VECTORS).alias("blocks"))
+    meeting = members.join(shared, "filter").groupBy("vec_id").agg(
+        F.sort_array(F.collect_list(F.struct("filter", "blocks"))).alias("met"))
+    own = F.pmod(F.xxhash64("vec_id"), F.col("at.blocks"))
+    placed = (passed.drop("filters").join(meeting, "vec_id")
+              .withColumn("filters", F.col("met.filter")).withColumn("at", F.explode("met"))
+              .withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0L, at.blocks - 1)")))
+              .select(F.col("at.filter").cast("long").alias("filter"), F.least("own", "other").alias("first"),
                       F.greatest("own", "other").alias("second"), "own", "vec_id", "copies",
                       "embedding", "filters"))
 
@@ -180,7 +194,7 @@ def cap_links(vectors: DataFrame, width: int, least: float, code: CapCode) -> Da
 
 
 def near_duplicates(embeddings: DataFrame, least: float = 0.95,
-                    code: CapCode = CapCode()) -> DataFrame:
+                    code: CapCode | None = None) -> DataFrame:
     """Classes of vectors connected by cosines of at least ``least``.
 
     One row per vec_id: vec_id, n_links (other vectors linked directly),
@@ -188,14 +202,15 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95,
     Vectors that are null, zero or hold null or non-finite components link with
     nothing.  Rows without vec_id are left out; see
     :func:`tabreg.llm.vectors.distinct_vectors` for repeated ids.  A shorter
-    vector counts as ending in zeros.  Equal vectors are compared once.
+    vector counts as ending in zeros.  Equal vectors are compared once.  Without a
+    ``code``, the number of vectors chooses it.
     """
     vectors = staged(distinct_vectors(embeddings), "vectors")
     classes = (vectors.where(F.exists("embedding", lambda x: x != 0)).groupBy("embedding")
                .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
-    width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-    found = staged(cap_links(classes.withColumnRenamed("first", "vec_id"), max(width, LEAST_WIDTH),
-                             least, code), "near")
+    width, rows = vectors.agg(F.max(F.size("embedding")), F.count("embedding")).first()
+    found = staged(cap_links(classes.withColumnRenamed("first", "vec_id"), max(width or 1, LEAST_WIDTH),
+                             least, code or CapCode.for_rows(rows)), "near")
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("others"))
     reached = components(found.select("vec_id", "peer"))
     own = (classes.join(links, classes["first"] == links["vec_id"], "left").drop("vec_id")

@@ -89,6 +89,26 @@ def test_search(spark, folder, monkeypatch):
     assert sorted(map(tuple, top_matches.embedding_search(spark, folder).collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("rows", [10_000, 60_000, 10 ** 6, 10 ** 10])
+def test_close_pairs_meet_at_every_size(rows):
+    """Random pairs of cosine 0.95, with the code that a table of ``rows`` vectors gets."""
+    code, random = cap_filters.CapCode.for_rows(rows), np.random.default_rng(4)
+    a, b = random.standard_normal((2, 1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.95 * a + np.sqrt(1 - 0.95 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    found = [code.decode(x, code.directions(64)) for x in (a, b)]
+    assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(*found)]) > 0.95
+
+
+def test_very_large_components_do_not_overflow(spark):
+    rows = spark.createDataFrame([(1, [3e38, 0.0]), (2, [3e38, 1.0]), (3, [-3e38, 0.0]), (4, [1.0, 0.0])],
+                                 "vec_id long, embedding array<float>")
+    got = top_matches.top_matches(rows, rows.where("vec_id = 1"), 3).orderBy("rank").collect()
+    largest = int(2 ** 30 / 2 ** 0.5)
+    assert [(r.vec_id, r.score) for r in got] == [(2, largest ** 2), (4, 256 * largest), (3, -largest ** 2)]
+
+
 def test_components(spark):
     random = np.random.default_rng(5)
     links = [(int(a), int(b)) for a, b in random.integers(0, 300, (220, 2))]
