@@ -1,6 +1,6 @@
 """Encoding texts to token ids and back with a lexicon of frequent words.
 
-The most frequent words of a sample of the corpus are merged once and compiled into a
+The most frequent words of the corpus are merged once and compiled into a
 transducer (:mod:`tabreg.llm.lexicon`).  Workers look words up there and run
 the exact merges only for words it lacks, so the lexicon's size changes the
 speed and never the ids.
@@ -18,15 +18,12 @@ from tokenizers import Tokenizer
 
 from tabreg.llm.arrays import spread, text_slices
 from tabreg.llm.lexicon import Lexicon, compile_lexicon
-from tabreg.llm.samples import bounded_sample
 from tabreg.llm.staging import small_batches
 from tabreg.llm.tokens import TextEncoder, Words, tokenizer_file
 from tabreg.sources.tables import read_table
 
 #: Words in the lexicon: about 3 MB compiled, which every worker maps.
 LEXICON_WORDS = 65_536
-#: Documents whose words are counted for it, chosen by hash.
-LEXICON_DOCUMENTS = 50_000
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -47,10 +44,10 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def build_lexicon(docs: DataFrame, spec: str, size: int = LEXICON_WORDS,
-                  text: str = "text", documents: int = LEXICON_DOCUMENTS) -> bytes:
-    """The compiled lexicon of the ``size`` most frequent words in about ``documents``
-    of ``docs``.  A word missing there is merged where it occurs, to the same ids."""
-    top = word_counts(bounded_sample(docs, documents), text).orderBy(F.desc("count"), "word").limit(size).toArrow()
+                  text: str = "text") -> bytes:
+    """The compiled lexicon of the ``size`` most frequent words in all of ``docs``.
+    A word missing there is merged where it occurs, to the same ids."""
+    top = word_counts(docs, text).orderBy(F.desc("count"), "word").limit(size).toArrow()
     words = top.column("word").to_pylist()
     return compile_lexicon(dict(zip(words, TextEncoder(spec).merge(words))))
 
