@@ -14,9 +14,9 @@ for every byte:
    block have in common must occur elsewhere, or none of them is repeated.
 4. Only where such blocks differ as a whole are single strings compared.
 
-Very common strings, known from a sample of texts, are anchors only where a string
-has no others; so a common line in ever new surroundings doesn't bring the
-corpus together in one place.  Results don't depend on the sample.
+Very common strings, counted in all texts, are anchors only where a string has no
+others; so a common line in ever new surroundings doesn't bring the corpus
+together in one place.
 
 Copies of a whole text are counted, not compared: all of it is repeated.  The
 steps above need one copy of each text, and what they find holds for all.
@@ -38,8 +38,8 @@ from tabreg.sources.tables import read_table
 
 #: Bytes hashed at each place to choose anchors.
 ANCHOR_BYTES = 24
-#: Texts read to find common strings, and how many of them hold one.
-SAMPLE_TEXTS = 5_000
+#: A common string is held by ``COMMON`` of every ``AMONG_TEXTS`` texts.
+AMONG_TEXTS = 5_000
 COMMON = 50
 #: Neighbouring strings in a block.
 BLOCK_STRINGS = 16
@@ -199,7 +199,7 @@ def repeated_starts(docs: DataFrame, rows: DataFrame, length: int, text: str) ->
         return cut
 
     common = docs.sparkSession.sparkContext.broadcast(common_parts(
-        docs, "text", SAMPLE_TEXTS, COMMON, anchor_hashes(length)))
+        docs, "text", AMONG_TEXTS, COMMON, anchor_hashes(length)))
     levels = [_judged(docs.mapInArrow(find, RUN))]
     for size in (BLOCK_STRINGS, 1):
         still = (levels[-1].select("doc", "mark", F.filter("runs", lambda r: r["open"]).alias("runs"))

@@ -1,4 +1,4 @@
-"""Samples of bounded size, for fitting models and choosing parameters."""
+"""Samples of bounded size for fitting models, and parts that many texts share."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabreg.llm.arrays import mix, text_slices
+from tabreg.llm.arrays import among, mix, text_slices
 
 
 def sample_limit(share: float) -> int:
@@ -32,24 +32,30 @@ def bounded_sample(rows: DataFrame, size: int, *key: str, count: int | None = No
 
 def common_parts(texts: DataFrame, text: str, documents: int, least: int,
                  parts: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Hashes of parts that at least ``least`` of about ``documents`` texts hold.
+    """Hashes of parts that at least ``least`` of every ``documents`` texts hold, and
+    ``least`` texts in any case.
 
     ``parts`` gives, for a slice of texts (bytes and offsets), the hashes of their
-    parts and the text each stands in.  Only parts that two texts of a slice share
-    are counted, so rare ones cost nothing and some on the edge may be missed.
-    Meant for keys that would bring too much together, where the result doesn't
-    depend on knowing them all; at most parts of the sample / ``least`` are returned.
+    parts and the text each stands in.  All texts are read.  Only parts that two texts
+    of a slice share are counted, so rare ones cost nothing and some on the edge may be
+    missed.  Meant for keys that would bring too much together, where the result doesn't
+    depend on knowing them all; at most parts per text * ``documents`` / ``least`` are returned.
     """
 
     def count(batches):
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
                 hashes, row = parts(data, offsets)
+                ordered = np.sort(hashes)
+                again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+                chosen = among(hashes, again)
+                hashes, row = hashes[chosen], row[chosen]
                 once = np.unique(mix(hashes ^ mix(row.astype(np.uint64))), return_index=True)[1]
                 found, held = np.unique(hashes[once], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[held > 1].view(np.int64)), pa.array(held[held > 1])], ["part", "held"])
 
-    found = (bounded_sample(texts.select(text), documents).mapInArrow(count, "part long, held long")
-             .groupBy("part").agg(F.sum("held").alias("held")).where(F.col("held") >= least))
+    enough = max(least, texts.count() * least / documents)
+    found = (texts.select(text).mapInArrow(count, "part long, held long")
+             .groupBy("part").agg(F.sum("held").alias("held")).where(F.col("held") >= enough))
     return found.select("part").toArrow()["part"].to_numpy().astype(np.int64).view(np.uint64)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabreg.llm import severity, weak_quality
-from tabreg.llm.samples import bounded_sample, sample_limit
+from tabreg.llm.samples import bounded_sample, common_parts, sample_limit
 
 
 def test_size(spark):
@@ -37,3 +38,16 @@ def test_a_fit_without_rows_is_refused(spark, monkeypatch):
         monkeypatch.setattr(module, "bounded_sample", lambda rows, *_, **__: rows.where("false"))
         with pytest.raises(ValueError, match="none of 50"):
             fit()
+
+
+def test_common_parts_are_counted_in_all_texts(spark):
+    """Letters held by 12% of the texts are common at 9 of 100, and those held by 6% are not."""
+    held = [6 if k % 2 else 12 for k in range(20)]
+    texts = spark.createDataFrame(
+        [("".join(chr(65 + k) for k, share in enumerate(held) if (i + 7 * k) % 100 < share),) for i in range(3000)],
+        "text string").coalesce(1)
+
+    def letters(data, offsets):
+        return data.astype(np.uint64), np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+    assert sorted(common_parts(texts, "text", 100, 9, letters)) == [65 + k for k in range(0, 20, 2)]
