@@ -12,11 +12,10 @@ document with a smaller number.
 3. Matches that touch or overlap merge into maximal repeats, whatever their
    length, and all of these are at least one window long.
 
-Very common phrases, known from a sample of documents, are anchors only where a
+Very common phrases, counted in all documents, are anchors only where a
 window has no others.  So a common line in ever new surroundings does not bring
 the whole corpus together in one place, and where all of a common passage is
 equal, one document of each slice of texts looks for others on behalf of all.
-Results don't depend on the sample.
 """
 
 from __future__ import annotations
@@ -35,8 +34,8 @@ from tabreg.sources.tables import read_table
 
 #: Words of an anchor.
 ANCHOR_WORDS = 4
-#: Documents read to find common phrases, and how many of them hold one.
-SAMPLE_DOCUMENTS = 20_000
+#: A common phrase is held by ``COMMON`` of every ``AMONG_DOCUMENTS`` documents.
+AMONG_DOCUMENTS = 20_000
 COMMON = 20
 WINDOW_WORDS = 13
 #: Number of documents without one: they come after all others.
@@ -186,7 +185,7 @@ def repeated_windows(rows: DataFrame, text: str, window: int) -> DataFrame:
 
     texts = rows.select(F.col("row").getField(text).alias(text), "doc", "mark")
     common = rows.sparkSession.sparkContext.broadcast(common_parts(
-        texts, text, SAMPLE_DOCUMENTS, COMMON, phrase_hashes(min(ANCHOR_WORDS, window))))
+        texts, text, AMONG_DOCUMENTS, COMMON, phrase_hashes(min(ANCHOR_WORDS, window))))
     runs = _matched(texts.mapInArrow(find, SEED))
     differing = (runs.withColumn("places", F.filter("places", lambda p: ~p["repeated"]))
                  .where(F.size("places") > 0))
