@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tabreg.functions import casts
 from tabreg.functions.casts import lenient_int, text_kind
 from tabreg.operators import cleaning
 from tabreg.operators.validation import TableValidationError, missing_columns, validate_table
@@ -47,6 +48,12 @@ def test_text_kind(spark, text, kind):
     assert got == kind
 
 
+def test_plain_integers_are_read_without_the_pattern(spark, monkeypatch):
+    monkeypatch.setattr(casts, "LOOSE_INT_PATTERN", "(never)")
+    df = spark.createDataFrame([("15",), ("-7",), ("0",), ("007",)], "x string")
+    assert [r[0] for r in df.select(lenient_int("x")).collect()] == [15, -7, 0, None]
+
+
 def test_casts_do_not_depend_on_ansi_mode(spark):
     df = spark.createDataFrame([("NA",), ("12.7",), ("x",)], "x string")
     before = spark.conf.get("spark.sql.ansi.enabled")
